@@ -1,0 +1,14 @@
+-- Team-fixture fact.
+SELECT md5(concat_ws('-', COALESCE(CAST(s.team_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+                          COALESCE(CAST(s.gameweek_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')))
+           AS team_fixture_key,
+       s.team_id, s.gameweek_id, s.fixture_id, s.opponent_team_id, s.was_home, s.team_score, s.opponent_score,
+       s.is_finished, t.assists, t.clean_sheets, t.own_goals, t.penalties_saved, t.penalties_missed,
+       t.yellow_cards, t.red_cards, t.expected_goals, t.expected_assists, t.expected_goal_involvements,
+       t.expected_goals_conceded, d.team_points, d.team_form, d.team_position, d.team_strength,
+       d.strength_attack_away, d.strength_defence_away, d.strength_attack_home, d.strength_defence_home,
+       d.strength_overall_away, d.strength_overall_home
+FROM fixture_sides s
+LEFT JOIN team_fixture_totals t
+       ON s.team_id = t.team_id AND s.gameweek_id = t.gameweek_id AND s.fixture_id = t.fixture_id
+LEFT JOIN dim_teams d ON s.team_id = d.team_id

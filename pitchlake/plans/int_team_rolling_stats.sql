@@ -1,0 +1,22 @@
+-- Team three-match form before each finished fixture, rounded to 3 places.
+WITH base AS (SELECT * FROM fct_team_fixtures WHERE is_finished),
+w AS (
+    SELECT team_id, gameweek_id,
+           AVG(team_score) OVER p3 AS goals, AVG(expected_goals) OVER p3 AS xg,
+           AVG(opponent_score) OVER p3 AS against, AVG(expected_goals_conceded) OVER p3 AS xgc,
+           AVG(CASE WHEN clean_sheets > 0 THEN 1.0 ELSE 0.0 END) OVER p3 AS cs,
+           AVG(CASE WHEN team_score > opponent_score THEN 1.0 ELSE 0.0 END) OVER p3 AS wins
+    FROM base
+    WINDOW p3 AS (PARTITION BY team_id ORDER BY gameweek_id NULLS LAST, fixture_id NULLS LAST ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+)
+SELECT md5(concat_ws('-', COALESCE(CAST(team_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+                          COALESCE(CAST(gameweek_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')))
+           AS team_gameweek_key,
+       team_id, gameweek_id,
+       ROUND(goals, 3) AS three_week_team_roll_avg_goals_scored,
+       ROUND(xg, 3) AS three_week_team_roll_avg_expected_goals,
+       ROUND(against, 3) AS three_week_team_roll_avg_opponent_score,
+       ROUND(xgc, 3) AS three_week_team_roll_avg_expected_goals_conceded,
+       CAST(ROUND(cs, 3) AS DOUBLE) AS three_week_team_roll_avg_clean_sheets,
+       CAST(ROUND(wins, 3) AS DOUBLE) AS three_week_team_roll_avg_wins
+FROM w
