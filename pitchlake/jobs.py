@@ -14,9 +14,9 @@ from pitchlake.plans import staging
 from pitchlake.sources import read_sources
 
 
-def models(spark: SparkSession, source_dir: str) -> ModelSet:
+def models(spark: SparkSession, source_dir: str, share_history: bool = False) -> ModelSet:
     """Lazy models over the raw tables in ``source_dir``."""
-    return ModelSet(read_sources(spark, source_dir))
+    return ModelSet(read_sources(spark, source_dir), share_history=share_history)
 
 
 def stg_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,4 +101,4 @@ def int_team_rolling_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_ml_player_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table (lazy; :func:`pitchlake.plans.build.full_rebuild` stores it)."""
-    return models(spark, source_dir)["fct_ml_player_features"]
+    return models(spark, source_dir, share_history=True)["fct_ml_player_features"]

@@ -1,0 +1,23 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_coarse(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin when the input has fewer partitions than the cluster has cores.
+
+    Parsing JSON costs far more CPU per stored byte than reading it, and a
+    small, well-compressed file may hold only a few row groups, i.e. a few
+    tasks. Large inputs already split into many more partitions than there
+    are cores and are left alone, so this never adds a shuffle at scale.
+    Round-robin (not a hash of the id) keeps a player fetched very often
+    from landing in one task.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from pitchlake.functions.scalar import datetime_now_utc
 from pitchlake.plans import features, marts, rolling, staging
+from pitchlake.session import work_root
 from pitchlake.sources import Sources
 
 # Models in dependency order; each only reads models listed before it.
@@ -27,18 +28,27 @@ MODEL_ORDER = STAGING_MODELS + MART_MODELS
 
 
 class ModelSet:
-    """Lazy models over one set of sources and one build time."""
+    """Lazy models over one set of sources and one build time.
 
-    def __init__(self, sources: Sources, as_of: datetime | None = None):
+    With ``share_history`` the deduplicated player history is checkpointed
+    to the shared checkpoint folder the first time a model needs it. Use it
+    when one query reads the history from several branches (the feature
+    table reads it four times): the JSON is then parsed once, and the
+    checkpoint also cuts the lineage, so a lost executor does not force a
+    re-parse of the raw payloads.
+    """
+
+    def __init__(self, sources: Sources, as_of: datetime | None = None, share_history: bool = False):
         self.sources = sources
         self.as_of = as_of or datetime_now_utc()
+        self.share_history = share_history
         self._built: dict[str, DataFrame] = {}
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "stg_fixtures": lambda: staging.stg_fixtures(sources.fixtures),
             "stg_gameweeks": lambda: staging.stg_gameweeks(sources.gameweeks),
             "stg_players": lambda: staging.stg_players(sources.players),
             "stg_teams": lambda: staging.stg_teams(sources.teams),
-            "stg_player_history": lambda: staging.stg_player_history(sources.raw_element_summary),
+            "stg_player_history": self._history,
             "dim_positions": lambda: marts.dim_positions(sources.fixtures.sparkSession),
             "dim_teams": lambda: marts.dim_teams(self["stg_teams"]),
             "dim_players": lambda: marts.dim_players(self["stg_players"]),
@@ -57,6 +67,13 @@ class ModelSet:
                 self["int_team_rolling_stats"], self["dim_teams"]),
         }
 
+    def _history(self) -> DataFrame:
+        history = staging.stg_player_history(self.sources.raw_element_summary)
+        if self.share_history:
+            work_root(history.sparkSession)
+            history = history.checkpoint(eager=True)
+        return history
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
             self._built[name] = self._builders[name]()

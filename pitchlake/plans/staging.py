@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchlake import schemas
 from pitchlake.functions import decode_codes, fill_defaults, json_extract_typed, scale_units
 from pitchlake.operators import flatten_json_array, latest_per_key, project_rename
+from pitchlake.operators.partitioning import spread_if_coarse
 
 # Winner of several fetches of one player's match, compared in turn: newest
 # fetch (a NULL time counts as newest), then later kickoff, larger fixture id
@@ -68,7 +69,7 @@ def stg_teams(teams: DataFrame) -> DataFrame:
 
 def history_elements(raw_element_summary: DataFrame, failfast: bool = True) -> DataFrame:
     """Every history element of every payload row, typed; ``payload_id`` is the row's id."""
-    flat = flatten_json_array(raw_element_summary, "data",
+    flat = flatten_json_array(spread_if_coarse(raw_element_summary), "data",
                               keep=[F.col("id").alias("payload_id"), F.col("ingestion_timestamp").alias("ingestion_at")],
                               failfast=failfast)
     return flat.select("payload_id", *json_extract_typed("element"), "ingestion_at")
