@@ -7,11 +7,17 @@ lives in :mod:`pitchlake.plans` and friends.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchlake.plans.modelset import ModelSet
-from pitchlake.plans import staging
+from pitchlake.functions.scalar import datetime_now_utc
+from pitchlake.plans import analytics, staging
+from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
+from pitchlake.quality import report, reports
 from pitchlake.sources import read_sources
+from pitchlake.sources.tables import source_location
 
 
 def models(spark: SparkSession, source_dir: str, share_history: bool = False) -> ModelSet:
@@ -102,3 +108,180 @@ def int_team_rolling_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def fct_ml_player_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table (lazy; :func:`pitchlake.plans.build.full_rebuild` stores it)."""
     return models(spark, source_dir, share_history=True)["fct_ml_player_features"]
+
+
+# Data quality
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All declared tests over sources and models: one row per test with failures and status."""
+    ms = models(spark, source_dir, share_history=True)
+    tables = {name: df for name, df in ms.sources.items()}
+    tables.update({name: ms[name] for name in MODEL_ORDER})
+    return report.quality_report(tables)
+
+
+def source_freshness(spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Age of the newest load of each source graded pass / warn / error (default: now)."""
+    sources = read_sources(spark, source_dir)
+    files = spark.read.parquet(source_location(source_dir, "fixtures")).select(
+        F.col("_metadata.file_modification_time").alias("modified"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    loaded = files.select(F.timestamp_add("MICROSECOND", F.unix_micros("modified"), epoch).alias("loaded_at"))
+    return reports.source_freshness_report(sources, as_of or datetime_now_utc(), loaded)
+
+
+def source_not_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of declared not-null raw columns."""
+    return reports.source_not_null_report(read_sources(spark, source_dir))
+
+
+def source_unique_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values of declared raw keys."""
+    return reports.source_unique_report(read_sources(spark, source_dir))
+
+
+def team_fixture_grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team and gameweek pairs that repeat in the team-fixture fact."""
+    return reports.team_fixture_grain_check(models(spark, source_dir)["fixture_sides"])
+
+
+def double_gameweek_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player gameweeks where deduplication drops a second fixture."""
+    raw = read_sources(spark, source_dir).raw_element_summary
+    return reports.double_gameweek_losses(staging.history_elements(raw))
+
+
+def gameweek_flag_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar and fixture flags holding values other than true or false."""
+    sources = read_sources(spark, source_dir)
+    return reports.gameweek_flag_values(sources.gameweeks, sources.fixtures)
+
+
+def player_reference_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players with an unknown position or team."""
+    sources = read_sources(spark, source_dir)
+    return reports.player_reference_orphans(sources.players, sources.teams)
+
+
+def fixture_team_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fixture sides naming an unknown team."""
+    sources = read_sources(spark, source_dir)
+    return reports.fixture_team_orphans(sources.fixtures, sources.teams)
+
+
+def history_gameweek_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History gameweeks missing from the calendar."""
+    ms = models(spark, source_dir)
+    return reports.history_gameweek_orphans(ms["stg_player_history"], ms.sources.gameweeks)
+
+
+def feature_range_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Out-of-range values in the rolling and feature tables."""
+    ms = models(spark, source_dir, share_history=True)
+    names = ["fct_ml_player_features", "int_player_rolling_stats", "int_team_rolling_stats"]
+    return reports.feature_range_check({n: ms[n] for n in names})
+
+
+def player_cost_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players with a negative price."""
+    return reports.player_cost_check(models(spark, source_dir)["stg_players"])
+
+
+# Season analytics
+
+
+def gameweek_top_scorers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k highest-scoring players of every gameweek."""
+    return analytics.gameweek_top_scorers(models(spark, source_dir)["fct_players_gameweek"], k)
+
+
+def transfer_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfer volume per gameweek and the most transferred-in player."""
+    return analytics.transfer_trends(models(spark, source_dir)["stg_player_history"])
+
+
+def player_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season totals and scoring rate per player."""
+    return analytics.player_season_summary(models(spark, source_dir)["stg_player_history"])
+
+
+def expected_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals and assists against expected values per player."""
+    return analytics.expected_vs_actual(models(spark, source_dir)["stg_player_history"])
+
+
+def home_away_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scoring and conceding per team at home and away."""
+    return analytics.home_away_split(read_sources(spark, source_dir).fixtures)
+
+
+def points_percentiles_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of match points per position."""
+    ms = models(spark, source_dir)
+    return analytics.points_percentiles_by_position(ms["fct_players_gameweek"], ms.sources.players)
+
+
+def approx_distinct_fetched_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct players fetched per day beside the exact payload count."""
+    return analytics.approx_distinct_fetched_players(read_sources(spark, source_dir).raw_element_summary)
+
+
+def player_points_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported season totals against sums over per-match history."""
+    ms = models(spark, source_dir)
+    return analytics.player_points_reconciliation(ms.sources.players, ms["stg_player_history"])
+
+
+def fixture_score_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finished fixture scores against the scores in player history."""
+    ms = models(spark, source_dir)
+    return analytics.fixture_score_reconciliation(ms.sources.fixtures, ms["stg_player_history"])
+
+
+def results_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """League table from finished fixtures beside the published points."""
+    sources = read_sources(spark, source_dir)
+    return analytics.results_table(sources.fixtures, sources.teams)
+
+
+def schedule_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blank and double gameweeks per team, and fixtures without a gameweek."""
+    sources = read_sources(spark, source_dir)
+    return analytics.schedule_anomalies(sources.fixtures, sources.teams, sources.gameweeks)
+
+
+def upcoming_fixture_difficulty(spark: SparkSession, source_dir: str, as_of: datetime | None = None,
+                                n: int = 5) -> DataFrame:
+    """Opponent strength over each team's next n fixtures (default as of the league snapshot's load time)."""
+    sources = read_sources(spark, source_dir)
+    cutoff = as_of if as_of is not None else analytics.snapshot_time(sources.teams)
+    return analytics.upcoming_fixture_difficulty(sources.fixtures, sources.teams, cutoff, n)
+
+
+def player_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price moves between consecutive gameweeks of each player."""
+    return analytics.player_price_changes(models(spark, source_dir)["stg_player_history"])
+
+
+def payload_duplicates_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exactly repeated raw payload rows and their counts."""
+    return analytics.payload_duplicates_report(read_sources(spark, source_dir).raw_element_summary)
+
+
+def payload_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player matches whose points changed between fetches."""
+    raw = read_sources(spark, source_dir).raw_element_summary
+    return analytics.payload_corrections(staging.history_elements(raw))
+
+
+def player_gameweek_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finished gameweeks missing inside each player's history span."""
+    ms = models(spark, source_dir)
+    return analytics.player_gameweek_gaps(ms["stg_player_history"], ms.sources.gameweeks)
+
+
+def transferred_player_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History rows played for a team other than the player's current one."""
+    ms = models(spark, source_dir)
+    return analytics.transferred_player_rows(ms["stg_player_history"], ms.sources.fixtures, ms.sources.players)

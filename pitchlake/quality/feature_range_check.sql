@@ -1,0 +1,12 @@
+-- Out-of-range values in the rolling and feature tables.
+WITH vals AS (
+    SELECT 'fct_ml_player_features' AS table_name, 'total_games_played' AS column_name, total_games_played AS value, 0 AS lo, 38 AS hi FROM fct_ml_player_features
+    UNION ALL SELECT 'fct_ml_player_features', 'team_position', team_position, 1, 20 FROM fct_ml_player_features
+    UNION ALL SELECT 'fct_ml_player_features', 'opponent_team_position', opponent_team_position, 1, 20 FROM fct_ml_player_features
+    UNION ALL SELECT 'int_player_rolling_stats', 'gameweek_id', gameweek_id, 0, 38 FROM int_player_rolling_stats
+    UNION ALL SELECT 'int_player_rolling_stats', 'total_games_played', total_games_played, 0, 38 FROM int_player_rolling_stats
+    UNION ALL SELECT 'int_team_rolling_stats', 'gameweek_id', gameweek_id, 1, 38 FROM int_team_rolling_stats
+)
+SELECT table_name, column_name, value, count(*) AS rows
+FROM vals WHERE value IS NOT NULL AND (value < lo OR value > hi)
+GROUP BY 1, 2, 3
