@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.scalar import datetime_now_utc
-from pitchlake.plans import analytics, staging
+from pitchlake import schemas
+from pitchlake.plans import analytics, build, staging
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
 from pitchlake.quality import report, reports
+from pitchlake.session import fresh_location
 from pitchlake.sources import read_sources
 from pitchlake.sources.tables import source_location
 
@@ -114,10 +116,15 @@ def fct_ml_player_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All declared tests over sources and models: one row per test with failures and status."""
-    ms = models(spark, source_dir, share_history=True)
-    tables = {name: df for name, df in ms.sources.items()}
-    tables.update({name: ms[name] for name in MODEL_ORDER})
+    """All declared tests over sources and models: one row per test with failures and status.
+
+    The models are built and stored first, as a test run follows a build,
+    so every test reads a stored table instead of recomputing its model.
+    """
+    sources = read_sources(spark, source_dir)
+    built = build.full_rebuild(sources, fresh_location(spark, "warehouse"))
+    tables = {name: df for name, df in sources.items()}
+    tables.update({name: built[name] for name in MODEL_ORDER})
     return report.quality_report(tables)
 
 
@@ -285,3 +292,18 @@ def transferred_player_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """History rows played for a team other than the player's current one."""
     ms = models(spark, source_dir)
     return analytics.transferred_player_rows(ms["stg_player_history"], ms.sources.fixtures, ms.sources.players)
+
+
+# Builds and loads
+
+
+def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every model from the raw tables into a new warehouse folder; returns the feature table."""
+    sources = read_sources(spark, source_dir)
+    return build.full_rebuild(sources, fresh_location(spark, "warehouse"))["fct_ml_player_features"]
+
+
+def typed_source_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the five raw sources by name with declared schemas and write typed tables."""
+    locations = {name: source_location(source_dir, name) for name in schemas.SOURCES}
+    return build.typed_source_load(spark, locations, fresh_location(spark, "typed"))
