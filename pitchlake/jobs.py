@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.scalar import datetime_now_utc
 from pitchlake import schemas
+from pitchlake.ml import points
 from pitchlake.plans import analytics, build, staging
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
 from pitchlake.quality import report, reports
-from pitchlake.session import fresh_location
+from pitchlake.session import fresh_location, work_root
 from pitchlake.sources import read_sources
 from pitchlake.sources.tables import source_location
 
@@ -307,3 +308,39 @@ def typed_source_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the five raw sources by name with declared schemas and write typed tables."""
     locations = {name: source_location(source_dir, name) for name in schemas.SOURCES}
     return build.typed_source_load(spark, locations, fresh_location(spark, "typed"))
+
+
+# Points prediction
+
+
+def _training(spark: SparkSession, source_dir: str, cutoff: int = 24) -> tuple[ModelSet, DataFrame]:
+    ms = models(spark, source_dir, share_history=True)
+    training = points.training_set(ms["fct_ml_player_features"], ms["fct_players_gameweek"], ms["stg_gameweeks"],
+                                   cutoff)
+    work_root(spark)
+    return ms, training.checkpoint(eager=True)
+
+
+def training_set(spark: SparkSession, source_dir: str, cutoff: int = 24) -> DataFrame:
+    """Feature rows labelled with next-gameweek points, split train / test at ``cutoff``."""
+    ms = models(spark, source_dir, share_history=True)
+    return points.training_set(ms["fct_ml_player_features"], ms["fct_players_gameweek"], ms["stg_gameweeks"],
+                               cutoff)
+
+
+def predict_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit on the train split, store the model, predict the test split."""
+    _, training = _training(spark, source_dir)
+    return points.predict_points(training, fresh_location(spark, "points-model"))
+
+
+def prediction_error_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test-split RMSE and MAE beside the mean-label baseline."""
+    _, training = _training(spark, source_dir)
+    return points.prediction_error_report(points.predict_points(training), training)
+
+
+def squad_candidates(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Top predicted players per gameweek and position."""
+    ms, training = _training(spark, source_dir)
+    return points.squad_candidates(points.predict_points(training), training, ms.sources.players, k)

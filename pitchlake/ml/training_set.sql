@@ -1,0 +1,12 @@
+-- Feature rows labelled with the same player's points in the next finished gameweek.
+WITH rows AS (
+    SELECT DISTINCT player_id, gameweek_id, was_home, value, opponent_defence_strength, team_attack_strength,
+           three_week_players_roll_avg_points, five_week_players_roll_avg_points, total_games_played,
+           team_position_difference
+    FROM fct_ml_player_features
+)
+SELECT r.*, f.total_points AS label, r.gameweek_id + 1 AS label_gameweek_id,
+       CASE WHEN r.gameweek_id + 1 <= 24 THEN 'train' ELSE 'test' END AS split
+FROM rows r
+JOIN fct_players_gameweek f ON f.player_id = r.player_id AND f.gameweek_id = r.gameweek_id + 1
+JOIN gameweeks g ON g.gameweek_id = r.gameweek_id + 1 AND g.finished
