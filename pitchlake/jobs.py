@@ -17,7 +17,7 @@ from pitchlake import schemas
 from pitchlake.ml import points
 from pitchlake.plans import analytics, build, staging
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
-from pitchlake.quality import report, reports
+from pitchlake.quality import quarantine, report, reports
 from pitchlake.session import fresh_location, work_root
 from pitchlake.sources import read_sources
 from pitchlake.sources.tables import source_location
@@ -344,3 +344,15 @@ def squad_candidates(spark: SparkSession, source_dir: str, k: int = 5) -> DataFr
     """Top predicted players per gameweek and position."""
     ms, training = _training(spark, source_dir)
     return points.squad_candidates(points.predict_points(training), training, ms.sources.players, k)
+
+
+# Ingestion
+
+
+def payload_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the raw rows staging cannot use, with a reason, to a quarantine table and count them."""
+    raw = read_sources(spark, source_dir).raw_element_summary
+    _, failing = quarantine.split_payloads(raw)
+    location = fresh_location(spark, "payload-quarantine")
+    failing.write.mode("overwrite").parquet(location)
+    return quarantine.payload_parse_quarantine(spark.read.parquet(location))
