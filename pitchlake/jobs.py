@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.scalar import datetime_now_utc
 from pitchlake import schemas
 from pitchlake.ml import points
-from pitchlake.plans import analytics, build, staging
+from pitchlake.plans import analytics, build, incremental, staging
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
 from pitchlake.quality import quarantine, report, reports
 from pitchlake.session import fresh_location, work_root
@@ -356,3 +356,16 @@ def payload_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     location = fresh_location(spark, "payload-quarantine")
     failing.write.mode("overwrite").parquet(location)
     return quarantine.payload_parse_quarantine(spark.read.parquet(location))
+
+
+def _midpoint_cutoff(raw: DataFrame) -> datetime:
+    """A default cutoff halfway between the first and last fetch (one small aggregate)."""
+    first, last = raw.agg(F.min("ingestion_timestamp"), F.max("ingestion_timestamp")).first()
+    return first + (last - first) / 2
+
+
+def player_history_merge(spark: SparkSession, source_dir: str, cutoff: datetime | None = None) -> DataFrame:
+    """History built from rows up to ``cutoff`` with the later rows merged in as one batch."""
+    raw = read_sources(spark, source_dir).raw_element_summary
+    cut = cutoff or _midpoint_cutoff(raw)
+    return incremental.player_history_merge(spark, raw, cut, fresh_location(spark, "history-merge"))

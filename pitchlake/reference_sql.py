@@ -21,12 +21,15 @@ def _files() -> dict[str, Path]:
 
 
 def _body(name: str) -> str:
-    text = _files()[name].read_text()
+    return _strip(_files()[name].read_text())
+
+
+def _strip(text: str) -> str:
     return re.sub(r"--[^\n]*", "", text).strip().rstrip(";")
 
 
-def _dependencies(name: str) -> list[str]:
-    body = _body(name)
+def _dependencies(name: str, body: str | None = None) -> list[str]:
+    body = _body(name) if body is None else body
     return [other for other in _files() if other != name and re.search(rf"\b{other}\b", body)]
 
 
@@ -42,12 +45,24 @@ def available() -> list[str]:
     return list(_files())
 
 
+def _assemble(body: str, deps: list[str]) -> str:
+    if not deps:
+        return body
+    ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
+
+
 def reference_sql(name: str) -> str:
     """One statement computing query ``name`` from the raw tables."""
     order: dict[str, None] = {}
     _ordered(name, order)
-    deps = [d for d in order if d != name]
-    if not deps:
-        return _body(name)
-    ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
-    return f"WITH {ctes}\nSELECT * FROM (\n{_body(name)}\n)"
+    return _assemble(_body(name), [d for d in order if d != name])
+
+
+def resolve(text: str) -> str:
+    """One statement for SQL ``text`` that may read any model with reference SQL."""
+    body = _strip(text)
+    order: dict[str, None] = {}
+    for dep in _dependencies("", body):
+        _ordered(dep, order)
+    return _assemble(body, list(order))
