@@ -5,6 +5,7 @@ from pitchlake.functions.scalar import (
     SURROGATE_KEY_NULL,
     audit_timestamp,
     build_time,
+    datetime_now_utc,
     decode_codes,
     fill_defaults,
     indicator,
@@ -22,6 +23,7 @@ __all__ = [
     "SURROGATE_KEY_NULL",
     "audit_timestamp",
     "build_time",
+    "datetime_now_utc",
     "decode_codes",
     "fill_defaults",
     "indicator",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.scalar import datetime_now_utc
 from pitchlake import schemas
 from pitchlake.ml import points
-from pitchlake.plans import analytics, build, incremental, staging
+from pitchlake.plans import analytics, build, incremental, refresh, staging
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
 from pitchlake.quality import quarantine, report, reports
 from pitchlake.session import fresh_location, work_root
@@ -369,3 +369,13 @@ def player_history_merge(spark: SparkSession, source_dir: str, cutoff: datetime
     raw = read_sources(spark, source_dir).raw_element_summary
     cut = cutoff or _midpoint_cutoff(raw)
     return incremental.player_history_merge(spark, raw, cut, fresh_location(spark, "history-merge"))
+
+
+def incremental_feature_refresh(spark: SparkSession, source_dir: str, cutoff: datetime | None = None) -> DataFrame:
+    """Build every model from payloads up to ``cutoff``, then apply the later payloads in place."""
+    sources = read_sources(spark, source_dir)
+    raw = sources.raw_element_summary
+    before, after = incremental.split_at(raw, cutoff or _midpoint_cutoff(raw))
+    warehouse = refresh.BucketedWarehouse(spark, fresh_location(spark, "refresh-warehouse"))
+    refresh.build_bucketed(sources.with_payloads(before), warehouse)
+    return refresh.refresh(sources, warehouse, after)

@@ -9,6 +9,7 @@ import pytest
 from compare import normalised, spark_rows
 from conftest import data_dir
 from pitchlake import jobs
+from pitchlake.plans import features as _features
 from pitchlake.plans import incremental
 from pitchlake.sources import partitioned
 
@@ -51,3 +52,31 @@ def test_old_fetch_arriving_late_never_wins(spark, scratch_dir):
     incremental.merge_history(spark, location, incremental.payload_candidates(old), buckets=8)
     merged = partitioned.without_bucket(spark.read.parquet(location))
     _same(merged, jobs.stg_player_history(spark, source))
+
+
+FEATURES_WITHOUT_CLOCK = [c for c in _features.FEATURE_COLUMNS if c != "updated_at"]
+
+
+@pytest.mark.parametrize("folder,cutoff", [("sf0.01", datetime(2024, 10, 1)), ("odd", datetime(2025, 2, 1))])
+def test_refresh_equals_full_rebuild(spark, scratch_dir, folder, cutoff):
+    from pitchlake.plans import refresh
+
+    source = data_dir(folder)
+    sources = jobs.read_sources(spark, source)
+    before, after = incremental.split_at(sources.raw_element_summary, cutoff)
+    warehouse = refresh.BucketedWarehouse(spark, f"{scratch_dir}/wh", buckets=8)
+    refresh.build_bucketed(sources.with_payloads(before), warehouse)
+    untouched_before = {tuple(r) for r in warehouse.model("fct_ml_player_features").collect()}
+    got = refresh.refresh(sources, warehouse, after)
+    full = jobs.fct_ml_player_features(spark, source)
+    _same(got.select(*FEATURES_WITHOUT_CLOCK), full.select(*FEATURES_WITHOUT_CLOCK))
+    for name in ["fct_players_gameweek", "int_player_rolling_stats", "fct_team_fixtures", "int_team_rolling_stats",
+                 "stg_player_history"]:
+        cols = [c for c in warehouse.model(name).columns if c != "updated_at"]
+        _same(warehouse.model(name).select(*cols), jobs.models(spark, source)[name].select(*cols))
+    # Rows the new payloads did not change keep their stored values, build time included.
+    after_rows = {tuple(r) for r in warehouse.model("fct_ml_player_features").collect()}
+    assert untouched_before & after_rows
+    # Running the same batch again changes nothing but rebuild time of re-derived rows.
+    again = refresh.refresh(sources, warehouse, after)
+    _same(again.select(*FEATURES_WITHOUT_CLOCK), full.select(*FEATURES_WITHOUT_CLOCK))
