@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.functions.scalar import datetime_now_utc
 from pitchlake.plans import features, marts, rolling, staging
@@ -49,7 +49,7 @@ class ModelSet:
             "stg_players": lambda: staging.stg_players(sources.players),
             "stg_teams": lambda: staging.stg_teams(sources.teams),
             "stg_player_history": self._history,
-            "dim_positions": lambda: marts.dim_positions(sources.fixtures.sparkSession),
+            "dim_positions": lambda: marts.dim_positions(SparkSession.active()),
             "dim_teams": lambda: marts.dim_teams(self["stg_teams"]),
             "dim_players": lambda: marts.dim_players(self["stg_players"]),
             "dim_fixtures": lambda: marts.dim_fixtures(self["stg_fixtures"], self["dim_teams"]),

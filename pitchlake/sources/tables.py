@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,21 +57,49 @@ def inline_table(spark: SparkSession, rows: list[tuple], schema: T.StructType |
     return spark.createDataFrame(rows, schema)
 
 
-@dataclass(frozen=True)
+def _table(name: str) -> property:
+    def get(self: "Sources") -> DataFrame:
+        df = self._frames.get(name)
+        if df is None:
+            if self._loader is None:
+                raise ValueError(f"source {name!r} was not given")
+            df = self._frames[name] = self._loader(name)
+        return df
+    return property(get, doc=f"The typed {name} table.")
+
+
 class Sources:
-    """The five raw tables of one season, already typed."""
+    """The five raw tables of one season, typed.
+
+    Tables are given as DataFrames or read on first use by ``loader``, so a
+    query only reads (and infers the schema of) the tables it uses.
+    """
+
+    NAMES = tuple(schemas.SOURCES)
+
+    def __init__(self, fixtures: DataFrame | None = None, gameweeks: DataFrame | None = None,
+                 players: DataFrame | None = None, teams: DataFrame | None = None,
+                 raw_element_summary: DataFrame | None = None,
+                 loader: Callable[[str], DataFrame] | None = None):
+        given = dict(fixtures=fixtures, gameweeks=gameweeks, players=players, teams=teams,
+                     raw_element_summary=raw_element_summary)
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._loader = loader
 
-    fixtures: DataFrame
-    gameweeks: DataFrame
-    players: DataFrame
-    teams: DataFrame
-    raw_element_summary: DataFrame
+    fixtures = _table("fixtures")
+    gameweeks = _table("gameweeks")
+    players = _table("players")
+    teams = _table("teams")
+    raw_element_summary = _table("raw_element_summary")
 
     def with_payloads(self, raw_element_summary: DataFrame) -> "Sources":
-        return replace(self, raw_element_summary=raw_element_summary)
+        """The same sources with another payload table."""
+        other = Sources(loader=self._loader)
+        other._frames = {**self._frames, "raw_element_summary": raw_element_summary}
+        return other
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in self.NAMES]
 
 
 def source_location(source_dir: str, name: str) -> str:
@@ -79,8 +107,5 @@ def source_location(source_dir: str, name: str) -> str:
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """Read ``<source_dir>/<name>.parquet`` for each of the five sources."""
-    return Sources(**{
-        name: source_scan(spark, name, source_location(source_dir, name))
-        for name in schemas.SOURCES
-    })
+    """The five sources stored as ``<source_dir>/<name>.parquet``, each read on first use."""
+    return Sources(loader=lambda name: source_scan(spark, name, source_location(source_dir, name)))
