@@ -43,7 +43,7 @@ def typed_source_load(spark: SparkSession, source_locations: dict[str, str], tar
     """
     rows = []
     for name, location in source_locations.items():
-        typed = source_scan(spark, name, location)
+        typed = source_scan(spark, name, location, validate=True)
         target = f"{target_dir.rstrip('/')}/{name}"
         typed.write.mode("overwrite").parquet(target)
         rows.append(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows")).select(

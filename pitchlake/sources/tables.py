@@ -31,14 +31,20 @@ def _typed_columns(df: DataFrame, schema: T.StructType, name: str) -> list[Colum
     return out
 
 
-def source_scan(spark: SparkSession, name: str, location: str) -> DataFrame:
+def source_scan(spark: SparkSession, name: str, location: str, validate: bool = False) -> DataFrame:
     """Read the raw table ``name`` stored as Parquet at ``location``.
 
     The result has exactly the declared columns, in declared order and types.
-    Column pruning and filters still reach the Parquet reader because the
-    casts are plain projections over the scan.
+    By default the declared schema is handed to the reader, which matches
+    column names regardless of case and needs no schema-inference pass.
+    With ``validate`` the stored schema is inferred first: a missing column
+    fails at once and every column is cast (ANSI) to its declared type, so a
+    value that cannot be cast fails the read. Either way column pruning and
+    filters reach the Parquet reader.
     """
     schema = schemas.SOURCES[name]
+    if not validate:
+        return spark.read.schema(schema).parquet(location)
     df = spark.read.parquet(location)
     return df.select(*_typed_columns(df, schema, name))
 
