@@ -19,7 +19,7 @@ from pitchlake.plans import analytics, build, incremental, refresh, staging
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
 from pitchlake.quality import quarantine, report, reports
 from pitchlake.session import fresh_location, work_root
-from pitchlake.sources import read_sources
+from pitchlake.sources import materialize_view, payload_scan as scan_payloads, read_sources
 from pitchlake.sources.tables import source_location
 
 
@@ -53,6 +53,24 @@ def stg_player_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return models(spark, source_dir)["stg_player_history"]
 
 
+def payload_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw payload table with its declared types (a VARIANT body is read back as JSON text)."""
+    return scan_payloads(spark, source_location(source_dir, "raw_element_summary"))
+
+
+def player_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player with the name of their position from the literal position lookup."""
+    ms = models(spark, source_dir)
+    positions = F.broadcast(ms["dim_positions"])
+    return ms.sources.players.select("player_id", "position_id").join(positions, "position_id", "left") \
+        .select("player_id", "position_id", "position_name")
+
+
+def staging_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the player history as the session view ``stg_player_history`` and read the view."""
+    return materialize_view(models(spark, source_dir)["stg_player_history"], "stg_player_history")
+
+
 def history_elements_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every history element of every fetch, typed, without deduplication."""
     return staging.history_elements_all(read_sources(spark, source_dir).raw_element_summary)

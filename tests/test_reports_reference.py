@@ -15,7 +15,7 @@ CHECKED = [
     "player_season_summary", "expected_vs_actual", "home_away_split", "player_points_reconciliation",
     "fixture_score_reconciliation", "results_table", "schedule_anomalies", "upcoming_fixture_difficulty",
     "player_price_changes", "payload_duplicates_report", "payload_corrections", "player_gameweek_gaps",
-    "transferred_player_rows",
+    "transferred_player_rows", "payload_scan", "player_positions", "staging_view",
 ]
 
 
