@@ -44,8 +44,11 @@ def land_payloads(spark: SparkSession, root: str, table_dir: str, checkpoint_dir
     row: id from the folder name, fetch time from the file name and the body
     as read (whole file, one value).
     """
+    # Recursive listing with a name filter: expanding a "*/*.json" glob lists
+    # every player folder separately and is several times slower.
     files = (spark.readStream.format("text").option("wholetext", "true")
-             .load(f"{root.rstrip('/')}/{endpoint}/*/*.json")
+             .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+             .load(f"{root.rstrip('/')}/{endpoint}")
              .select("value", "_metadata"))
     query = (_parsed(files, endpoint).writeStream.format("parquet")
              .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
