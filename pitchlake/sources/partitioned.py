@@ -41,14 +41,18 @@ def read_table(spark: SparkSession, location: str) -> DataFrame | None:
 
 
 def write_table(df: DataFrame, location: str) -> None:
-    """Replace the whole table; ``df`` carries the bucket column."""
-    df.write.mode("overwrite").partitionBy(BUCKET).parquet(location)
+    """Replace the whole table; ``df`` carries the bucket column.
+
+    Rows are shuffled by bucket first so that each bucket is written by one
+    task as one file; choose the bucket count so that a bucket fits a task.
+    """
+    df.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(location)
 
 
 def replace_buckets(df: DataFrame, location: str) -> None:
     """Rewrite only the buckets present in ``df``; other buckets keep their files."""
     work_root(df.sparkSession)
-    frozen = df.checkpoint(eager=True)
+    frozen = df.repartition(F.col(BUCKET)).checkpoint(eager=True)
     (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(location))
 
