@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pitchlake import schemas
 from pitchlake.plans import staging
 from pitchlake.sources import partitioned
-from pitchlake.sources.partitioned import BUCKET, DEFAULT_BUCKETS
+from pitchlake.sources.partitioned import BUCKET, bucket_count
 
 
 def merge_history(spark: SparkSession, location: str, candidates: DataFrame,
-                  buckets: int = DEFAULT_BUCKETS) -> list[int]:
+                  buckets: int | None = None) -> list[int]:
     """Merge history candidates into the player history table at ``location``.
 
     Only the player buckets the candidates touch are rewritten. Within them
@@ -20,13 +20,14 @@ def merge_history(spark: SparkSession, location: str, candidates: DataFrame,
     equals rebuilding from all rows, a late older fetch never replaces a
     newer one, and merging the same batch twice changes nothing.
     """
-    updates = partitioned.with_bucket(candidates.select(*schemas.HISTORY_COLUMNS), "player_id", buckets)
+    n = bucket_count(spark, location, buckets)
+    updates = partitioned.with_bucket(candidates.select(*schemas.HISTORY_COLUMNS), "player_id", n)
 
     def combine(old: DataFrame, new: DataFrame) -> DataFrame:
         union = old.drop(BUCKET).unionByName(new.drop(BUCKET))
-        return partitioned.with_bucket(staging.dedupe_history(union), "player_id", buckets)
+        return partitioned.with_bucket(staging.dedupe_history(union), "player_id", n)
 
-    return partitioned.merge_into(spark, location, updates, combine)
+    return partitioned.merge_into(spark, location, updates, combine, n)
 
 
 def payload_candidates(raw_element_summary: DataFrame) -> DataFrame:
@@ -44,10 +45,11 @@ def split_at(raw_element_summary: DataFrame, cutoff) -> tuple[DataFrame, DataFra
 
 
 def player_history_merge(spark: SparkSession, raw_element_summary: DataFrame, cutoff, location: str,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         buckets: int | None = None) -> DataFrame:
     """Build the history table from rows up to ``cutoff``, then merge the remaining rows as one batch."""
     before, after = split_at(raw_element_summary, cutoff)
-    initial = partitioned.with_bucket(staging.stg_player_history(before), "player_id", buckets)
-    partitioned.write_table(initial, location)
-    merge_history(spark, location, payload_candidates(after), buckets)
+    n = bucket_count(spark, location, buckets)
+    initial = partitioned.with_bucket(staging.stg_player_history(before), "player_id", n)
+    partitioned.write_table(initial, location, n)
+    merge_history(spark, location, payload_candidates(after), n)
     return partitioned.without_bucket(spark.read.parquet(location)).select(*schemas.HISTORY_COLUMNS)

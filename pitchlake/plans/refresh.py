@@ -32,7 +32,7 @@ from pitchlake.plans.incremental import payload_candidates
 from pitchlake.plans.modelset import ModelSet
 from pitchlake.session import work_root
 from pitchlake.sources import Sources, materialize_table, partitioned
-from pitchlake.sources.partitioned import BUCKET, DEFAULT_BUCKETS
+from pitchlake.sources.partitioned import BUCKET, bucket_count
 
 PLAYER_TABLES = ["stg_player_history", "fct_players_gameweek", "int_player_rolling_stats", "fct_ml_player_features"]
 TEAM_TABLES = ["team_fixture_totals", "fct_team_fixtures", "int_team_rolling_stats"]
@@ -43,10 +43,10 @@ PLAYER_KEY = ["player_id", "gameweek_id"]
 class BucketedWarehouse:
     """Locations of the stored models under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.buckets = bucket_count(spark, self.path("stg_player_history"), buckets)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -74,7 +74,7 @@ def build_bucketed(sources: Sources, warehouse: BucketedWarehouse, as_of: dateti
     for name in ["stg_player_history", "team_fixture_totals", "fct_players_gameweek", "fct_team_fixtures",
                  "int_player_rolling_stats", "int_team_rolling_stats", "fct_ml_player_features"]:
         stored = partitioned.with_bucket(models[name], _key_of(name), warehouse.buckets)
-        partitioned.write_table(stored, warehouse.path(name))
+        partitioned.write_table(stored, warehouse.path(name), warehouse.buckets)
         models.replace(name, warehouse.model(name))
 
 
@@ -126,11 +126,11 @@ def refresh(sources: Sources, warehouse: BucketedWarehouse, new_payloads: DataFr
         .join(changed_keys, PLAYER_KEY, "left_anti")
     fct_players = recomputed.join(changed_keys, PLAYER_KEY, "left_semi").unionByName(kept)
     partitioned.replace_buckets(partitioned.with_bucket(fct_players, "player_id", n),
-                                warehouse.path("fct_players_gameweek"))
+                                warehouse.path("fct_players_gameweek"), n)
     fct_players_touched = partitioned.without_bucket(warehouse.read_buckets("fct_players_gameweek", touched))
     form = rolling.int_player_rolling_stats(fct_players_touched, stg_gameweeks)
     partitioned.replace_buckets(partitioned.with_bucket(form, "player_id", n),
-                                warehouse.path("int_player_rolling_stats"))
+                                warehouse.path("int_player_rolling_stats"), n)
 
     # 2b. Team totals, facts and form of the affected teams.
     team_buckets = _buckets(teams_hit, "team_id", n)
@@ -138,16 +138,16 @@ def refresh(sources: Sources, warehouse: BucketedWarehouse, new_payloads: DataFr
         in_teams = partitioned.bucket_of("team_id", n).isin(team_buckets)
         totals = marts.team_fixture_totals(history_now, stg_fixtures).where(in_teams)
         partitioned.replace_buckets(partitioned.with_bucket(totals, "team_id", n),
-                                    warehouse.path("team_fixture_totals"))
+                                    warehouse.path("team_fixture_totals"), n)
         sides = marts.fixture_sides(stg_fixtures).where(in_teams)
         totals_now = partitioned.without_bucket(warehouse.read_buckets("team_fixture_totals", team_buckets))
         team_facts = marts.fct_team_fixtures(sides, totals_now, dim_teams)
         partitioned.replace_buckets(partitioned.with_bucket(team_facts, "team_id", n),
-                                    warehouse.path("fct_team_fixtures"))
+                                    warehouse.path("fct_team_fixtures"), n)
         team_form = rolling.int_team_rolling_stats(
             partitioned.without_bucket(warehouse.read_buckets("fct_team_fixtures", team_buckets)))
         partitioned.replace_buckets(partitioned.with_bucket(team_form, "team_id", n),
-                                    warehouse.path("int_team_rolling_stats"))
+                                    warehouse.path("int_team_rolling_stats"), n)
 
     # 2c. Feature rows of touched players and of players meeting an affected team.
     fct_all = warehouse.model("fct_players_gameweek")
@@ -160,9 +160,9 @@ def refresh(sources: Sources, warehouse: BucketedWarehouse, new_payloads: DataFr
         partitioned.without_bucket(warehouse.read_buckets("int_player_rolling_stats", feature_buckets)),
         warehouse.model("int_team_rolling_stats"), dim_teams)
     partitioned.replace_buckets(partitioned.with_bucket(feats, "player_id", n),
-                                warehouse.path("fct_ml_player_features"))
+                                warehouse.path("fct_ml_player_features"), n)
 
     # 3. The merged history, last.
     partitioned.replace_buckets(partitioned.with_bucket(new_hist, "player_id", n),
-                                warehouse.path("stg_player_history"))
+                                warehouse.path("stg_player_history"), n)
     return warehouse.model("fct_ml_player_features")

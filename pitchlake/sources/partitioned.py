@@ -19,16 +19,44 @@ from pyspark.sql.utils import AnalysisException
 from pitchlake.session import work_root
 
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+# Folder beside the data that records a table's bucket count; the Parquet
+# reader skips names starting with an underscore.
+BUCKETS_MARKER = "_buckets"
+BUCKETS_CONF = "spark.pitchlake.tableBuckets"
 
 
-def bucket_of(key: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
+def _recorded(spark: SparkSession, location: str) -> int | None:
+    try:
+        return int(spark.read.json(f"{location.rstrip('/')}/{BUCKETS_MARKER}").first()["buckets"])
+    except (AnalysisException, TypeError):
+        return None
+
+
+def bucket_count(spark: SparkSession, location: str, requested: int | None = None) -> int:
+    """The bucket count to use for the table at ``location``.
+
+    An existing table keeps the count it was written with, so later merges
+    hash keys into the same buckets. A new table takes ``requested``, else
+    the session setting ``spark.pitchlake.tableBuckets``, else two buckets
+    per core of the cluster, so that buckets grow in number with the cluster
+    the data needs.
+    """
+    recorded = _recorded(spark, location)
+    if recorded:
+        return recorded
+    if requested:
+        return requested
+    configured = spark.conf.get(BUCKETS_CONF, None)
+    return int(configured) if configured else 2 * spark.sparkContext.defaultParallelism
+
+
+def bucket_of(key: Column | str, buckets: int) -> Column:
     """The hash bucket (0 .. buckets-1) of an entity key."""
     k = F.col(key) if isinstance(key, str) else key
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, bucket_of(key, buckets))
 
 
@@ -40,26 +68,35 @@ def read_table(spark: SparkSession, location: str) -> DataFrame | None:
         return None
 
 
-def write_table(df: DataFrame, location: str) -> None:
-    """Replace the whole table; ``df`` carries the bucket column.
+def write_table(df: DataFrame, location: str, buckets: int) -> None:
+    """Replace the whole table; ``df`` carries the bucket column computed with ``buckets``.
 
     Rows are shuffled by bucket first so that each bucket is written by one
-    task as one file; choose the bucket count so that a bucket fits a task.
+    task as one file. The bucket count is recorded beside the data.
     """
     df.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(location)
+    _record_buckets(df.sparkSession, location, buckets)
+
 
+def _record_buckets(spark: SparkSession, location: str, buckets: int) -> None:
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite") \
+        .json(f"{location.rstrip('/')}/{BUCKETS_MARKER}")
 
-def replace_buckets(df: DataFrame, location: str) -> None:
+
+def replace_buckets(df: DataFrame, location: str, buckets: int) -> None:
     """Rewrite only the buckets present in ``df``; other buckets keep their files."""
-    work_root(df.sparkSession)
+    spark = df.sparkSession
+    work_root(spark)
     frozen = df.repartition(F.col(BUCKET)).checkpoint(eager=True)
     (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(location))
+    if _recorded(spark, location) is None:
+        _record_buckets(spark, location, buckets)
 
 
 def merge_into(spark: SparkSession, location: str, updates: DataFrame,
-               combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
-    """Merge ``updates`` (with a bucket column) into the table, bucket by bucket.
+               combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int) -> list[int]:
+    """Merge ``updates`` (bucket column computed with ``buckets``) into the table, bucket by bucket.
 
     ``combine(old rows, updates)`` gives the new content of the touched
     buckets; both inputs and the result carry the bucket column. Returns the
@@ -72,10 +109,10 @@ def merge_into(spark: SparkSession, location: str, updates: DataFrame,
         return touched
     existing = read_table(spark, location)
     if existing is None:
-        write_table(combine(updates.limit(0), updates), location)
+        write_table(combine(updates.limit(0), updates), location, buckets)
         return touched
     old = existing.where(F.col(BUCKET).isin(touched))
-    replace_buckets(combine(old.select(*updates.columns), updates), location)
+    replace_buckets(combine(old.select(*updates.columns), updates), location, buckets)
     return touched
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitchlake import schemas
 from pitchlake.plans import incremental, marts, rolling, staging
 from pitchlake.sources import Sources, partitioned
-from pitchlake.sources.partitioned import BUCKET, DEFAULT_BUCKETS
+from pitchlake.sources.partitioned import BUCKET, bucket_count
 
 
 def payload_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
 
 
 def payload_stream_latest(spark: SparkSession, landing_dir: str, history_location: str, checkpoint_dir: str,
-                          max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                          max_files_per_trigger: int | None = None, buckets: int | None = None) -> DataFrame:
     """Upsert the newest per-match history of every landed payload; returns the history table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         incremental.merge_history(batch.sparkSession, history_location,
@@ -56,7 +56,7 @@ def player_form_for(history: DataFrame, sources: Sources) -> DataFrame:
 
 def stream_player_form(spark: SparkSession, landing_dir: str, static: Sources, history_location: str,
                        form_location: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       buckets: int | None = None) -> DataFrame:
     """Keep the rolling form table current as payloads land.
 
     Players, teams and gameweeks are static inputs. A batch rewrites the
@@ -64,15 +64,17 @@ def stream_player_form(spark: SparkSession, landing_dir: str, static: Sources, h
     so a late payload for an early gameweek reaches every later row of the
     player.
     """
+    n = bucket_count(spark, history_location, buckets)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         touched = incremental.merge_history(session, history_location,
-                                            incremental.payload_candidates(batch), buckets)
+                                            incremental.payload_candidates(batch), n)
         if not touched:
             return
         history = session.read.parquet(history_location).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        form = partitioned.with_bucket(player_form_for(history, static), "player_id", buckets)
-        partitioned.replace_buckets(form, form_location)
+        form = partitioned.with_bucket(player_form_for(history, static), "player_id", n)
+        partitioned.replace_buckets(form, form_location, n)
 
     _run(payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir)
     return partitioned.without_bucket(spark.read.parquet(form_location))
@@ -82,7 +84,7 @@ ARRIVAL_KEYS = ["endpoint_name", "window_start", "id"]
 
 
 def payload_arrivals_hourly(spark: SparkSession, landing_dir: str, state_location: str, checkpoint_dir: str,
-                            max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                            max_files_per_trigger: int | None = None, buckets: int | None = None) -> DataFrame:
     """Payloads and distinct players per endpoint and whole hour of fetch time.
 
     A streaming aggregation keeps per (endpoint, hour, id) running counts in
@@ -95,16 +97,18 @@ def payload_arrivals_hourly(spark: SparkSession, landing_dir: str, state_locatio
     hourly = rows.groupBy("endpoint_name", F.window("ingestion_timestamp", "1 hour").alias("w"), "id") \
         .agg(F.count(F.lit(1)).alias("payloads"))
 
+    n = bucket_count(spark, state_location, buckets)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select("endpoint_name", F.col("w.start").alias("window_start"),
                                F.col("w.end").alias("window_end"), "id", "payloads")
-        updates = partitioned.with_bucket(updates, "window_start", buckets)
+        updates = partitioned.with_bucket(updates, "window_start", n)
 
         def combine(old: DataFrame, new: DataFrame) -> DataFrame:
             kept = old.join(new.select(*ARRIVAL_KEYS), ARRIVAL_KEYS, "left_anti")
             return kept.unionByName(new.select(*old.columns))
 
-        partitioned.merge_into(batch.sparkSession, state_location, updates, combine)
+        partitioned.merge_into(batch.sparkSession, state_location, updates, combine, n)
 
     query = (hourly.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

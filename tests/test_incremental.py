@@ -48,7 +48,7 @@ def test_old_fetch_arriving_late_never_wins(spark, scratch_dir):
     # Newest rows first, then the oldest half arrives as a late batch.
     cutoff = datetime(2024, 12, 1)
     old, new = incremental.split_at(raw, cutoff)
-    partitioned.write_table(partitioned.with_bucket(jobs.staging.stg_player_history(new), "player_id", 8), location)
+    partitioned.write_table(partitioned.with_bucket(jobs.staging.stg_player_history(new), "player_id", 8), location, 8)
     incremental.merge_history(spark, location, incremental.payload_candidates(old), buckets=8)
     merged = partitioned.without_bucket(spark.read.parquet(location))
     _same(merged, jobs.stg_player_history(spark, source))
@@ -80,3 +80,17 @@ def test_refresh_equals_full_rebuild(spark, scratch_dir, folder, cutoff):
     # Running the same batch again changes nothing but rebuild time of re-derived rows.
     again = refresh.refresh(sources, warehouse, after)
     _same(again.select(*FEATURES_WITHOUT_CLOCK), full.select(*FEATURES_WITHOUT_CLOCK))
+
+
+def test_table_keeps_its_bucket_count(spark, scratch_dir):
+    source = data_dir("sf0.01")
+    raw = jobs.read_sources(spark, source).raw_element_summary
+    location = f"{scratch_dir}/history"
+    cutoff = datetime(2024, 12, 1)
+    incremental.player_history_merge(spark, raw, cutoff, location, buckets=8)
+    assert partitioned.bucket_count(spark, location, 5) == 8
+    _, after = incremental.split_at(raw, cutoff)
+    incremental.merge_history(spark, location, incremental.payload_candidates(after), buckets=5)
+    stored = spark.read.parquet(location)
+    assert {r.bucket for r in stored.select("bucket").distinct().collect()} <= set(range(8))
+    _same(partitioned.without_bucket(stored), jobs.stg_player_history(spark, source))
