@@ -47,8 +47,12 @@ def _numeric(df: DataFrame) -> DataFrame:
 
 
 def fit_points_model(training: DataFrame, reg_param: float = 0.1) -> PipelineModel:
-    """Mean-impute the features and fit a ridge regression, on the 'train' split only."""
-    train = _numeric(training.where(F.col("split") == "train")).withColumn("label", F.col("label").cast("double"))
+    """Mean-impute the features and fit a ridge regression, on the 'train' split only.
+
+    Rows without a label carry nothing to learn from and are left out of the fit.
+    """
+    labelled = training.where((F.col("split") == "train") & F.col("label").isNotNull())
+    train = _numeric(labelled).withColumn("label", F.col("label").cast("double"))
     imputed = [f"{c}_filled" for c in FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="mean"),

@@ -17,9 +17,9 @@ def test_training_set_matches_reference(spark, folder):
     assert_matches_reference(jobs.training_set(spark, source), "training_set", source)
 
 
-@pytest.fixture(scope="module")
-def trained(spark):
-    _, training = jobs._training(spark, data_dir("sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def trained(spark, request):
+    _, training = jobs._training(spark, data_dir(request.param))
     return training
 
 
@@ -41,7 +41,7 @@ def test_predictions_repeat_and_cover_test_split(spark, trained):
 def test_imputer_uses_train_statistics_only(spark, trained):
     model = points.fit_points_model(trained)
     surrogates = model.stages[0].surrogateDF.collect()[0].asDict()
-    train = trained.where(F.col("split") == "train")
+    train = trained.where((F.col("split") == "train") & F.col("label").isNotNull())
     for col in points.FEATURES:
         expected = train.agg(F.avg(F.col(col).cast("double"))).collect()[0][0]
         assert surrogates[col] == pytest.approx(expected)
