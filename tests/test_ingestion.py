@@ -39,3 +39,25 @@ def test_each_reason_and_clean_rows_pass_to_staging(spark):
     clean, _ = quarantine.split_payloads(raw)
     history = staging.stg_player_history(clean).collect()
     assert [(h.player_id, h.minutes_played, h.influence) for h in history] == [(5, 90, 1.5)]
+
+
+def test_typed_load_fails_on_missing_column_and_bad_value(spark, scratch_dir):
+    from pitchlake.plans.build import typed_source_load
+
+    # Made-up team rows: one file lacks a declared column, the other holds text where a number belongs.
+    good = spark.createDataFrame([(1, "A", "AAA", 10, None, 1, 3, 1, 1, 1, 1, 1, 1, None)],
+                                 "TEAM_ID bigint, name string, short_name string, points bigint, form double, "
+                                 "position bigint, strength bigint, strength_attack_away bigint, "
+                                 "strength_defence_away bigint, strength_attack_home bigint, "
+                                 "strength_defence_home bigint, strength_overall_away bigint, "
+                                 "strength_overall_home bigint, ingestion_timestamp timestamp_ntz")
+    good.drop("points").write.parquet(f"{scratch_dir}/missing")
+    good.withColumn("points", good["name"]).write.parquet(f"{scratch_dir}/text")
+    good.withColumn("extra", good["name"]).write.parquet(f"{scratch_dir}/ok")
+    with pytest.raises(ValueError):
+        typed_source_load(spark, {"teams": f"{scratch_dir}/missing"}, f"{scratch_dir}/out1")
+    with pytest.raises(Exception):
+        typed_source_load(spark, {"teams": f"{scratch_dir}/text"}, f"{scratch_dir}/out2").collect()
+    row = typed_source_load(spark, {"teams": f"{scratch_dir}/ok"}, f"{scratch_dir}/out3").collect()[0]
+    assert (row.source_name, row.rows, row.columns) == ("teams", 1, 14)
+    assert spark.read.parquet(f"{scratch_dir}/out3/teams").columns[0] == "team_id"
