@@ -61,3 +61,32 @@ def test_typed_load_fails_on_missing_column_and_bad_value(spark, scratch_dir):
     row = typed_source_load(spark, {"teams": f"{scratch_dir}/ok"}, f"{scratch_dir}/out3").collect()[0]
     assert (row.source_name, row.rows, row.columns) == ("teams", 1, 14)
     assert spark.read.parquet(f"{scratch_dir}/out3/teams").columns[0] == "team_id"
+
+
+def test_landing_takes_each_file_once(spark, scratch_dir):
+    import os
+
+    from pitchlake.sources import landing
+
+    root = f"{scratch_dir}/responses"
+
+    def save(pid: int, stamp: str, body: str) -> None:
+        os.makedirs(f"{root}/element-summary/{pid}", exist_ok=True)
+        with open(f"{root}/element-summary/{pid}/{stamp}.json", "w", encoding="utf-8") as fh:
+            fh.write(body)
+
+    # Made-up response bodies.
+    save(7, "20250301T101500123456", '{"history": []}')
+    save(7, "20250302T101500000001", '{"history": [{"element": 7, "round": 1}]}\n')
+    save(9, "20250301T090000000000", '{"detail":"Not found."}')
+    table, checkpoint = f"{scratch_dir}/raw", f"{scratch_dir}/raw-checkpoint"
+    first = landing.land_payloads(spark, root, table, checkpoint).collect()
+    assert len(first) == 3
+    assert len(landing.land_payloads(spark, root, table, checkpoint).collect()) == 3
+    save(9, "20250303T000000000000", '{"history": []}')
+    rows = {(r.id, str(r.ingestion_timestamp)): r for r in landing.land_payloads(spark, root, table, checkpoint).collect()}
+    assert len(rows) == 4
+    kept = rows[(7, "2025-03-02 10:15:00.000001")]
+    assert kept.data == '{"history": [{"element": 7, "round": 1}]}\n'
+    assert kept.source_url == "https://fantasy.example.test/api/element-summary/7/"
+    assert kept.endpoint_name == "element-summary"
