@@ -113,12 +113,14 @@ def fit(texts: pa.Array, label: np.ndarray) -> Toxicity:
     The network learns from texts whose association values come from the other
     texts only, so it sees them as it will see new ones.
     """
-    label, fold = label.astype(np.float64), np.arange(len(label)) % _FOLDS
+    label = label.astype(np.float64)
+    # Dealt class by class, so that every fold has texts of both.
+    fold = np.where(label > 0, np.cumsum(label > 0), np.cumsum(label <= 0)) % _FOLDS
     everything = split_words(texts)
     slot, owner = _char_slots(everything)
     having = _having(_slots(everything.hash), everything.row), _having(slot, everything.row[owner])
     crossed = []
-    for k in range(min(_FOLDS, len(label))):
+    for k in np.unique(fold):
         words = split_words(texts.filter(pa.array(fold == k)))
         crossed.append((words, _inputs(words, *(_association(h, label, fold != k) for h in having)), label[fold == k]))
     windows, labels = [], []
