@@ -54,10 +54,23 @@ def parse_history(data: Column | str, failfast: bool = True) -> Column:
     return F.from_json(_col(data), history_json_schema(), options).getField("history")
 
 
+def read_text(text: Column, dtype: T.DataType) -> Column:
+    """Text as ``dtype``, or NULL where it cannot be read.
+
+    Whole numbers are integers however they are written (``90``, ``90.0``,
+    ``9e1``); plain digits are read exactly, also beyond 2^53. A fraction is no
+    integer.
+    """
+    if not isinstance(dtype, T.LongType):
+        return text.try_cast(dtype)
+    number = text.try_cast("decimal(38,10)")
+    return F.coalesce(text.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
+
+
 def json_extract_typed(element: Column | str) -> list[Column]:
     """Typed, renamed columns from one parsed history element.
 
-    Text is cast under ANSI rules, so a non-numeric value fails the job. A
+    Text is read by :func:`read_text`; a value that it cannot read fails the job. A
     missing key or JSON null gives NULL. ``kickoff_time`` is ISO-8601 text in
     UTC and becomes a timestamp without zone. ``value`` is converted from
     tenths to units.
@@ -65,7 +78,9 @@ def json_extract_typed(element: Column | str) -> list[Column]:
     e = _col(element)
     out = []
     for key, name, dtype in schemas.HISTORY_FIELDS:
-        c = e.getField(key).cast(dtype)
+        text = e.getField(key)
+        # The plain cast is only reached by text that cannot be read, and fails on it.
+        c = F.coalesce(read_text(text, dtype), text.cast(dtype))
         if key == "value":
             c = scale_units(c, 10)
         out.append(c.alias(name))

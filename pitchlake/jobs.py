@@ -19,7 +19,7 @@ from pitchlake.plans import analytics, build, incremental, refresh, staging
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
 from pitchlake.quality import quarantine, report, reports
 from pitchlake.session import fresh_location, work_root
-from pitchlake.sources import materialize_view, payload_scan as scan_payloads, read_sources
+from pitchlake.sources import materialize_table, materialize_view, payload_scan as scan_payloads, read_sources
 from pitchlake.sources.tables import source_location
 
 
@@ -127,8 +127,9 @@ def int_team_rolling_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_ml_player_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feature table (lazy; :func:`pitchlake.plans.build.full_rebuild` stores it)."""
-    return models(spark, source_dir, share_history=True)["fct_ml_player_features"]
+    """The feature table, written by full replacement and read back."""
+    features = models(spark, source_dir, share_history=True)["fct_ml_player_features"]
+    return materialize_table(features, f"{work_root(spark)}/features/fct_ml_player_features")
 
 
 # Data quality
@@ -317,9 +318,9 @@ def transferred_player_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild every model from the raw tables into a new warehouse folder; returns the feature table."""
+    """Rebuild every model from the raw tables and replace all stored outputs; returns the feature table."""
     sources = read_sources(spark, source_dir)
-    return build.full_rebuild(sources, fresh_location(spark, "warehouse"))["fct_ml_player_features"]
+    return build.full_rebuild(sources, f"{work_root(spark)}/warehouse")["fct_ml_player_features"]
 
 
 def typed_source_load(spark: SparkSession, source_dir: str) -> DataFrame:

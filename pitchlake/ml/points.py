@@ -32,7 +32,7 @@ def training_set(fct_ml_player_features: DataFrame, fct_players_gameweek: DataFr
     'test', so the test split lies strictly after the training data in time.
     """
     rows = fct_ml_player_features.select("player_id", "gameweek_id", *FEATURES).distinct()
-    finished = F.broadcast(stg_gameweeks.where(F.col("is_finished")).select(F.col("gameweek_id").alias("label_gameweek_id")))
+    finished = stg_gameweeks.where(F.col("is_finished")).select(F.col("gameweek_id").alias("label_gameweek_id"))
     labels = fct_players_gameweek.select("player_id", F.col("gameweek_id").alias("label_gameweek_id"),
                                          F.col("total_points").alias("label")) \
         .join(finished, "label_gameweek_id", "left_semi")

@@ -21,7 +21,7 @@ def merge_history(spark: SparkSession, location: str, candidates: DataFrame,
     newer one, and merging the same batch twice changes nothing.
     """
     n = bucket_count(spark, location, buckets)
-    updates = partitioned.with_bucket(candidates.select(*schemas.HISTORY_COLUMNS), "player_id", n)
+    updates = partitioned.with_bucket(staging.dedupe_history(candidates), "player_id", n)
 
     def combine(old: DataFrame, new: DataFrame) -> DataFrame:
         union = old.drop(BUCKET).unionByName(new.drop(BUCKET))
@@ -52,4 +52,4 @@ def player_history_merge(spark: SparkSession, raw_element_summary: DataFrame, cu
     initial = partitioned.with_bucket(staging.stg_player_history(before), "player_id", n)
     partitioned.write_table(initial, location, n)
     merge_history(spark, location, payload_candidates(after), n)
-    return partitioned.without_bucket(spark.read.parquet(location)).select(*schemas.HISTORY_COLUMNS)
+    return partitioned.without_bucket(partitioned.read_table(spark, location)).select(*schemas.HISTORY_COLUMNS)

@@ -52,7 +52,9 @@ class BucketedWarehouse:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if name in STATIC_TABLES:
+            return self.spark.read.parquet(self.path(name))
+        return partitioned.read_table(self.spark, self.path(name))
 
     def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
         return self.read(name).where(F.col(BUCKET).isin(buckets))
@@ -78,6 +80,12 @@ def build_bucketed(sources: Sources, warehouse: BucketedWarehouse, as_of: dateti
         models.replace(name, warehouse.model(name))
 
 
+def _with_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on :data:`PLAYER_KEY` in which NULL equals NULL."""
+    named = keys.select(*[F.col(c).alias(f"key_{c}") for c in PLAYER_KEY])
+    return df.join(named, [F.col(c).eqNullSafe(F.col(f"key_{c}")) for c in PLAYER_KEY], how)
+
+
 def _credited_teams(rows: DataFrame, stg_fixtures: DataFrame) -> DataFrame:
     fx = stg_fixtures.select("fixture_id", "gameweek_id", "home_team_id", "away_team_id")
     return rows.join(fx, ["fixture_id", "gameweek_id"]).select(
@@ -123,14 +131,14 @@ def refresh(sources: Sources, warehouse: BucketedWarehouse, new_payloads: DataFr
     # 2a. Player facts and form of the touched buckets; unchanged fact rows keep their build time.
     recomputed = marts.fct_players_gameweek(new_hist, dim_players, dim_teams, as_of)
     kept = partitioned.without_bucket(warehouse.read_buckets("fct_players_gameweek", touched)) \
-        .join(changed_keys, PLAYER_KEY, "left_anti")
-    fct_players = recomputed.join(changed_keys, PLAYER_KEY, "left_semi").unionByName(kept)
+        .transform(_with_keys, changed_keys, "left_anti")
+    fct_players = _with_keys(recomputed, changed_keys, "left_semi").unionByName(kept)
     partitioned.replace_buckets(partitioned.with_bucket(fct_players, "player_id", n),
-                                warehouse.path("fct_players_gameweek"), n)
+                                warehouse.path("fct_players_gameweek"), n, touched)
     fct_players_touched = partitioned.without_bucket(warehouse.read_buckets("fct_players_gameweek", touched))
     form = rolling.int_player_rolling_stats(fct_players_touched, stg_gameweeks)
     partitioned.replace_buckets(partitioned.with_bucket(form, "player_id", n),
-                                warehouse.path("int_player_rolling_stats"), n)
+                                warehouse.path("int_player_rolling_stats"), n, touched)
 
     # 2b. Team totals, facts and form of the affected teams.
     team_buckets = _buckets(teams_hit, "team_id", n)
@@ -138,16 +146,16 @@ def refresh(sources: Sources, warehouse: BucketedWarehouse, new_payloads: DataFr
         in_teams = partitioned.bucket_of("team_id", n).isin(team_buckets)
         totals = marts.team_fixture_totals(history_now, stg_fixtures).where(in_teams)
         partitioned.replace_buckets(partitioned.with_bucket(totals, "team_id", n),
-                                    warehouse.path("team_fixture_totals"), n)
+                                    warehouse.path("team_fixture_totals"), n, team_buckets)
         sides = marts.fixture_sides(stg_fixtures).where(in_teams)
         totals_now = partitioned.without_bucket(warehouse.read_buckets("team_fixture_totals", team_buckets))
         team_facts = marts.fct_team_fixtures(sides, totals_now, dim_teams)
         partitioned.replace_buckets(partitioned.with_bucket(team_facts, "team_id", n),
-                                    warehouse.path("fct_team_fixtures"), n)
+                                    warehouse.path("fct_team_fixtures"), n, team_buckets)
         team_form = rolling.int_team_rolling_stats(
             partitioned.without_bucket(warehouse.read_buckets("fct_team_fixtures", team_buckets)))
         partitioned.replace_buckets(partitioned.with_bucket(team_form, "team_id", n),
-                                    warehouse.path("int_team_rolling_stats"), n)
+                                    warehouse.path("int_team_rolling_stats"), n, team_buckets)
 
     # 2c. Feature rows of touched players and of players meeting an affected team.
     fct_all = warehouse.model("fct_players_gameweek")
@@ -160,9 +168,9 @@ def refresh(sources: Sources, warehouse: BucketedWarehouse, new_payloads: DataFr
         partitioned.without_bucket(warehouse.read_buckets("int_player_rolling_stats", feature_buckets)),
         warehouse.model("int_team_rolling_stats"), dim_teams)
     partitioned.replace_buckets(partitioned.with_bucket(feats, "player_id", n),
-                                warehouse.path("fct_ml_player_features"), n)
+                                warehouse.path("fct_ml_player_features"), n, feature_buckets)
 
     # 3. The merged history, last.
     partitioned.replace_buckets(partitioned.with_bucket(new_hist, "player_id", n),
-                                warehouse.path("stg_player_history"), n)
+                                warehouse.path("stg_player_history"), n, touched)
     return warehouse.model("fct_ml_player_features")

@@ -23,7 +23,7 @@ def int_player_rolling_stats(fct_players_gameweek: DataFrame, stg_gameweeks: Dat
     player's rows once. A player has at most one row per gameweek, so a
     window partition is bounded by the length of the season.
     """
-    calendar = F.broadcast(stg_gameweeks.select("gameweek_id", "is_finished"))
+    calendar = stg_gameweeks.select("gameweek_id", "is_finished")
     base = join_filter(fct_players_gameweek.select("player_id", "gameweek_id", "total_points", "minutes_played"),
                        calendar, "gameweek_id", "is_finished")
     base = fill_defaults(base, {"total_points": 0, "minutes_played": 0})

@@ -5,8 +5,8 @@ Each raw row gets the first failing reason, or none:
 - ``null_data``: the body is NULL;
 - ``invalid_json``: the body is not a JSON object;
 - ``no_history``: the object has no ``history`` array;
-- ``bad_value``: a history element holds, under a numeric key, a value that
-  the staging cast cannot read (not a number, numeric text or null).
+- ``bad_value``: a history element is not an object, or holds a value that
+  staging cannot read as its column's type.
 
 Validation is row-local (no shuffle); the rows that pass go on to staging
 unchanged.
@@ -16,22 +16,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitchlake import schemas
-from pitchlake.functions import parse_history
+from pitchlake.functions.scalar import parse_history, read_text
 
 REASON_ORDER = ["null_data", "invalid_json", "no_history", "bad_value"]
 
 
-def _bad_numeric(history: Column) -> Column:
-    checks = []
-    for key, _, dtype in schemas.HISTORY_FIELDS:
-        if isinstance(dtype, (T.LongType, T.DoubleType)):
-            checks.append((key, dtype))
-
+def _bad_element(history: Column) -> Column:
     def element_bad(e: Column) -> Column:
-        flags = [e.getField(k).isNotNull() & e.getField(k).try_cast(dtype).isNull() for k, dtype in checks]
+        flags = [e.isNull()] + [e.getField(k).isNotNull() & read_text(e.getField(k), dtype).isNull()
+                                for k, _, dtype in schemas.HISTORY_FIELDS]
         out = flags[0]
         for flag in flags[1:]:
             out = out | flag
@@ -49,7 +44,7 @@ def payload_reason(data: str = "data") -> Column:
     return (F.when(body.isNull(), F.lit("null_data"))
             .when(~is_object, F.lit("invalid_json"))
             .when(~has_history, F.lit("no_history"))
-            .when(_bad_numeric(history), F.lit("bad_value")))
+            .when(history.isNull() | _bad_element(history), F.lit("bad_value")))
 
 
 def classify_payloads(raw_element_summary: DataFrame) -> DataFrame:

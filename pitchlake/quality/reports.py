@@ -102,7 +102,7 @@ def fixture_team_orphans(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
 
 def history_gameweek_orphans(stg_player_history: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """Gameweeks found in player history but missing from the calendar, with row counts."""
-    calendar = F.broadcast(gameweeks.select("gameweek_id").where(F.col("gameweek_id").isNotNull()).distinct())
+    calendar = gameweeks.select("gameweek_id").where(F.col("gameweek_id").isNotNull()).distinct()
     return (stg_player_history.where(F.col("gameweek_id").isNotNull())
             .join(calendar, "gameweek_id", "left_anti")
             .groupBy("gameweek_id").agg(F.count(F.lit(1)).alias("rows")))

@@ -1,53 +1,56 @@
 """Tables updated in place, one hash bucket at a time.
 
 Plain Parquet has no row-level MERGE. These tables are partitioned by a hash
-bucket of their entity key (player or team); an update rewrites only the
-buckets it touches, with dynamic partition overwrite, and leaves every other
-file as it was. The rewritten content is checkpointed to the shared
-checkpoint folder before the write, so the job never reads the files it is
-replacing, and a failed write can simply be rerun.
+bucket of their entity key (player or team). An update writes the new content of
+the buckets it touches beside the old files, as a new version, and then one
+small manifest that says which version of each bucket is current. Readers follow
+the newest manifest, so a run that stops at any point leaves the table as it was
+before, and running it again gives the same result as if it had never stopped.
+Files of earlier versions stay until the storage's own housekeeping removes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pitchlake.session import work_root
 
 BUCKET = "bucket"
-# Folder beside the data that records a table's bucket count; the Parquet
-# reader skips names starting with an underscore.
-BUCKETS_MARKER = "_buckets"
 BUCKETS_CONF = "spark.pitchlake.tableBuckets"
+DEFAULT_BUCKETS = 16
+_MANIFEST = "bucket int, version string, columns string"
 
 
-def _recorded(spark: SparkSession, location: str) -> int | None:
+def _manifest(spark: SparkSession, location: str) -> tuple[int, dict[int, str], str] | None:
+    """(number, current version of each bucket, schema) of the newest manifest."""
     try:
-        return int(spark.read.json(f"{location.rstrip('/')}/{BUCKETS_MARKER}").first()["buckets"])
-    except (AnalysisException, TypeError):
+        entries = spark.read.schema(f"{_MANIFEST}, number long").json(f"{location.rstrip('/')}/manifests")
+    except AnalysisException:
+        return None
+    newest = entries.agg(F.max("number")).first()[0]
+    if newest is None:
         return None
+    rows = entries.where(F.col("number") == newest).collect()
+    return newest, {r.bucket: r.version for r in rows}, rows[0]["columns"]
 
 
 def bucket_count(spark: SparkSession, location: str, requested: int | None = None) -> int:
     """The bucket count to use for the table at ``location``.
 
-    An existing table keeps the count it was written with, so later merges
-    hash keys into the same buckets. A new table takes ``requested``, else
-    the session setting ``spark.pitchlake.tableBuckets``, else two buckets
-    per core of the cluster, so that buckets grow in number with the cluster
-    the data needs.
+    An existing table keeps the count it was written with. A new one takes
+    ``requested``, else the session setting ``spark.pitchlake.tableBuckets``,
+    else 16. Choose it so that a bucket holds a few hundred MB at the size the
+    table will grow to; a larger bucket is written by several tasks.
     """
-    recorded = _recorded(spark, location)
-    if recorded:
-        return recorded
-    if requested:
-        return requested
-    configured = spark.conf.get(BUCKETS_CONF, None)
-    return int(configured) if configured else 2 * spark.sparkContext.defaultParallelism
+    found = _manifest(spark, location)
+    return len(found[1]) if found else requested or int(spark.conf.get(BUCKETS_CONF, None) or DEFAULT_BUCKETS)
 
 
 def bucket_of(key: Column | str, buckets: int) -> Column:
@@ -61,37 +64,44 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame | None:
-    """The table at ``location`` (with its bucket column), or None when it does not exist yet."""
-    try:
-        return spark.read.parquet(location)
-    except AnalysisException:
+    """The current rows of the table at ``location`` (with its bucket column), or None when it does not exist yet."""
+    found = _manifest(spark, location)
+    if found is None:
         return None
+    by_version = defaultdict(list)
+    for bucket, version in found[1].items():
+        by_version[version].append(bucket)
+    schema = T.StructType.fromDDL(found[2])
+    files = spark.read.schema(schema.add("version", "string")).parquet(f"{location.rstrip('/')}/data")
+    current = F.lit(False)
+    for version, buckets in by_version.items():
+        current = current | ((F.col("version") == version) & F.col(BUCKET).isin(buckets))
+    return files.where(current).drop("version")
 
 
 def write_table(df: DataFrame, location: str, buckets: int) -> None:
-    """Replace the whole table; ``df`` carries the bucket column computed with ``buckets``.
+    """Replace the whole table; ``df`` carries the bucket column computed with ``buckets``."""
+    _switch(df, location, buckets, range(buckets))
 
-    Rows are shuffled by bucket first so that each bucket is written by one
-    task as one file. The bucket count is recorded beside the data.
-    """
-    df.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(location)
-    _record_buckets(df.sparkSession, location, buckets)
 
+def replace_buckets(df: DataFrame, location: str, buckets: int, touched: Iterable[int]) -> None:
+    """Replace the ``touched`` buckets by the rows of ``df``; those without rows become empty, others stay."""
+    _switch(df, location, buckets, touched)
 
-def _record_buckets(spark: SparkSession, location: str, buckets: int) -> None:
-    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite") \
-        .json(f"{location.rstrip('/')}/{BUCKETS_MARKER}")
 
+def _switch(df: DataFrame, location: str, buckets: int, touched: Iterable[int]) -> None:
+    spark, root, version = df.sparkSession, location.rstrip("/"), uuid.uuid4().hex
+    write_version(df, root, version)
+    found = _manifest(spark, root) or (0, dict.fromkeys(range(buckets), ""), "")
+    entries = found[1] | dict.fromkeys(touched, version)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    spark.createDataFrame([(b, v, columns) for b, v in entries.items()], _MANIFEST).coalesce(1) \
+        .write.mode("append").json(f"{root}/manifests/number={found[0] + 1}")
 
-def replace_buckets(df: DataFrame, location: str, buckets: int) -> None:
-    """Rewrite only the buckets present in ``df``; other buckets keep their files."""
-    spark = df.sparkSession
-    work_root(spark)
-    frozen = df.repartition(F.col(BUCKET)).checkpoint(eager=True)
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(location))
-    if _recorded(spark, location) is None:
-        _record_buckets(spark, location, buckets)
+
+def write_version(df: DataFrame, root: str, version: str) -> None:
+    """Write bucketed rows beside the current ones; nothing reads them before a manifest names them."""
+    df.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{root}/data/version={version}")
 
 
 def merge_into(spark: SparkSession, location: str, updates: DataFrame,
@@ -105,14 +115,12 @@ def merge_into(spark: SparkSession, location: str, updates: DataFrame,
     work_root(spark)
     updates = updates.checkpoint(eager=True)
     touched = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
-    if not touched:
-        return touched
     existing = read_table(spark, location)
     if existing is None:
         write_table(combine(updates.limit(0), updates), location, buckets)
-        return touched
-    old = existing.where(F.col(BUCKET).isin(touched))
-    replace_buckets(combine(old.select(*updates.columns), updates), location, buckets)
+    elif touched:
+        old = existing.where(F.col(BUCKET).isin(touched))
+        replace_buckets(combine(old.select(*updates.columns), updates), location, buckets, touched)
     return touched
 
 

@@ -43,7 +43,7 @@ def payload_stream_latest(spark: SparkSession, landing_dir: str, history_locatio
                                   incremental.payload_candidates(batch), buckets)
 
     _run(payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir)
-    return partitioned.without_bucket(spark.read.parquet(history_location)).select(*schemas.HISTORY_COLUMNS)
+    return partitioned.without_bucket(partitioned.read_table(spark, history_location)).select(*schemas.HISTORY_COLUMNS)
 
 
 def player_form_for(history: DataFrame, sources: Sources) -> DataFrame:
@@ -72,47 +72,32 @@ def stream_player_form(spark: SparkSession, landing_dir: str, static: Sources, h
                                             incremental.payload_candidates(batch), n)
         if not touched:
             return
-        history = session.read.parquet(history_location).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        history = partitioned.read_table(session, history_location).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
         form = partitioned.with_bucket(player_form_for(history, static), "player_id", n)
-        partitioned.replace_buckets(form, form_location, n)
+        partitioned.replace_buckets(form, form_location, n, touched)
 
     _run(payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir)
-    return partitioned.without_bucket(spark.read.parquet(form_location))
+    return partitioned.without_bucket(partitioned.read_table(spark, form_location))
 
 
-ARRIVAL_KEYS = ["endpoint_name", "window_start", "id"]
-
-
-def payload_arrivals_hourly(spark: SparkSession, landing_dir: str, state_location: str, checkpoint_dir: str,
-                            max_files_per_trigger: int | None = None, buckets: int | None = None) -> DataFrame:
+def payload_arrivals_hourly(spark: SparkSession, landing_dir: str, counts_location: str, checkpoint_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Payloads and distinct players per endpoint and whole hour of fetch time.
 
-    A streaming aggregation keeps per (endpoint, hour, id) running counts in
-    the state store, with no watermark, so late rows still count in their
-    own hour. Update mode hands each batch the new totals of the keys it
-    changed; they replace the stored rows of those keys, which is idempotent
-    on replay. The hourly figures are then a grouping of the stored counts.
+    Each batch writes its counts per (endpoint, hour, id) to a folder of its own,
+    which a replay of the batch replaces; the hourly figures are the sums over
+    all batches. Late rows count in their own hour, and no state is kept.
     """
     rows = payload_stream(spark, landing_dir, max_files_per_trigger).where(F.col("ingestion_timestamp").isNotNull())
-    hourly = rows.groupBy("endpoint_name", F.window("ingestion_timestamp", "1 hour").alias("w"), "id") \
-        .agg(F.count(F.lit(1)).alias("payloads"))
-
-    n = bucket_count(spark, state_location, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select("endpoint_name", F.col("w.start").alias("window_start"),
-                               F.col("w.end").alias("window_end"), "id", "payloads")
-        updates = partitioned.with_bucket(updates, "window_start", n)
-
-        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-            kept = old.join(new.select(*ARRIVAL_KEYS), ARRIVAL_KEYS, "left_anti")
-            return kept.unionByName(new.select(*old.columns))
-
-        partitioned.merge_into(batch.sparkSession, state_location, updates, combine, n)
-
-    query = (hourly.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
-    state = spark.read.parquet(state_location)
-    return state.groupBy("endpoint_name", "window_start", "window_end").agg(
+        batch.groupBy("endpoint_name", F.window("ingestion_timestamp", "1 hour").alias("w"), "id") \
+            .agg(F.count(F.lit(1)).alias("payloads")) \
+            .select("endpoint_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "id", "payloads") \
+            .write.mode("overwrite").parquet(f"{counts_location}/batch={batch_id}")
+
+    _run(rows, handle, checkpoint_dir)
+    players = spark.read.parquet(counts_location).groupBy("endpoint_name", "window_start", "window_end", "id") \
+        .agg(F.sum("payloads").alias("payloads"))
+    return players.groupBy("endpoint_name", "window_start", "window_end").agg(
         F.sum("payloads").alias("payloads"), F.count(F.lit(1)).alias("players"))

@@ -1,23 +1,13 @@
-"""Shared fixtures: one local Spark session and the test-table folders."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
 import tempfile
-from pathlib import Path
 
 import pytest
 
 from pitchlake.session import build_session
 
-DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
-
-
-def data_dir(name: str) -> str:
-    """A folder of raw tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or the copy with odd rows."""
-    return str(DATA_ROOT / name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="pitchlake-test-")

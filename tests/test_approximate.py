@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from season_tables import data_dir
 from pitchlake import jobs
 
 

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from compare import normalised, spark_rows
-from conftest import data_dir
+from season_tables import data_dir
 from pitchlake import jobs
 from pitchlake.plans import features as _features
 from pitchlake.plans import incremental
@@ -36,7 +36,7 @@ def test_re_merging_a_batch_changes_nothing(spark, scratch_dir):
     before = {tuple(r) for r in first.collect()}
     _, after = incremental.split_at(raw, cutoff)
     incremental.merge_history(spark, location, incremental.payload_candidates(after), buckets=8)
-    again = partitioned.without_bucket(spark.read.parquet(location)).select(*first.columns)
+    again = partitioned.without_bucket(partitioned.read_table(spark, location)).select(*first.columns)
     assert {tuple(r) for r in again.collect()} == before
     assert again.count() == len(before)
 
@@ -50,7 +50,7 @@ def test_old_fetch_arriving_late_never_wins(spark, scratch_dir):
     old, new = incremental.split_at(raw, cutoff)
     partitioned.write_table(partitioned.with_bucket(jobs.staging.stg_player_history(new), "player_id", 8), location, 8)
     incremental.merge_history(spark, location, incremental.payload_candidates(old), buckets=8)
-    merged = partitioned.without_bucket(spark.read.parquet(location))
+    merged = partitioned.without_bucket(partitioned.read_table(spark, location))
     _same(merged, jobs.stg_player_history(spark, source))
 
 
@@ -91,6 +91,37 @@ def test_table_keeps_its_bucket_count(spark, scratch_dir):
     assert partitioned.bucket_count(spark, location, 5) == 8
     _, after = incremental.split_at(raw, cutoff)
     incremental.merge_history(spark, location, incremental.payload_candidates(after), buckets=5)
-    stored = spark.read.parquet(location)
+    stored = partitioned.read_table(spark, location)
     assert {r.bucket for r in stored.select("bucket").distinct().collect()} <= set(range(8))
     _same(partitioned.without_bucket(stored), jobs.stg_player_history(spark, source))
+
+
+def test_a_stop_before_the_switch_loses_nothing(spark, scratch_dir, monkeypatch):
+    source = data_dir("sf0.01")
+    raw = jobs.read_sources(spark, source).raw_element_summary
+    location = f"{scratch_dir}/history"
+    before, after = incremental.split_at(raw, datetime(2024, 12, 1))
+    incremental.merge_history(spark, location, incremental.payload_candidates(before), buckets=8)
+    stored = partitioned.without_bucket(partitioned.read_table(spark, location))
+    expected = normalised(spark_rows(stored)[1])
+    write = partitioned.write_version
+
+    def stops(*args):
+        write(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(partitioned, "write_version", stops)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.merge_history(spark, location, incremental.payload_candidates(after))
+    assert normalised(spark_rows(partitioned.without_bucket(partitioned.read_table(spark, location)))[1]) == expected
+    monkeypatch.undo()
+    incremental.merge_history(spark, location, incremental.payload_candidates(after))
+    _same(partitioned.without_bucket(partitioned.read_table(spark, location)), jobs.stg_player_history(spark, source))
+
+
+def test_buckets_without_new_rows_become_empty(spark, scratch_dir):
+    rows = spark.range(20).withColumnRenamed("id", "player_id")
+    location = f"{scratch_dir}/table"
+    partitioned.write_table(partitioned.with_bucket(rows, "player_id", 4), location, 4)
+    partitioned.replace_buckets(partitioned.with_bucket(rows.limit(0), "player_id", 4), location, 4, [1, 2])
+    assert {r.bucket for r in partitioned.read_table(spark, location).collect()} == {0, 3}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches_reference
-from conftest import data_dir
+from season_tables import data_dir
 from pitchlake import jobs
 from pitchlake.plans import staging
 from pitchlake.quality import quarantine

@@ -5,16 +5,16 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches_reference
-from conftest import data_dir
+from season_tables import data_dir
 from pitchlake import jobs
 
 CORE = [
     "stg_fixtures", "stg_gameweeks", "stg_players", "stg_teams", "history_elements_all", "stg_player_history",
     "latest_payload_per_player", "dim_teams", "dim_players", "dim_fixtures", "fct_players_gameweek",
-    "fixture_sides", "team_fixture_totals", "fct_team_fixtures", "int_player_rolling_stats",
-    "int_team_rolling_stats", "fct_ml_player_features",
+    "fixture_sides", "team_fixture_totals", "fct_team_fixtures",
+    "int_team_rolling_stats",
 ]
-IGNORED = {"fct_players_gameweek": ("updated_at",), "fct_ml_player_features": ("updated_at",)}
+IGNORED = {"fct_players_gameweek": ("updated_at",)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

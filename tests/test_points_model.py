@@ -5,16 +5,22 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_matches_reference
-from conftest import data_dir
+from season_tables import data_dir
 from pitchlake import jobs
 from pitchlake.ml import points
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_training_set_matches_reference(spark, folder):
-    source = data_dir(folder)
-    assert_matches_reference(jobs.training_set(spark, source), "training_set", source)
+def test_labels_are_next_gameweeks_points(spark):
+    columns = ", ".join(f"{c} double" for c in points.FEATURES)
+    values = [1.0] * len(points.FEATURES)
+    features = spark.createDataFrame([(1, 5, *values), (1, 5, *values), (1, 6, *values), (1, 7, *values), (2, 5, *values)],
+                                     f"player_id long, gameweek_id long, {columns}")
+    facts = spark.createDataFrame([(1, 5, 2), (1, 6, 9), (1, 7, 4), (1, 8, 1), (2, 7, 3)],
+                                  "player_id long, gameweek_id long, total_points long")
+    calendar = spark.createDataFrame([(g, g < 8) for g in range(1, 10)], "gameweek_id long, is_finished boolean")
+    rows = points.training_set(features, facts, calendar, cutoff=6).select("player_id", "gameweek_id", "label", "split")
+    # The copy of gameweek 5 counts once; gameweek 8 is not finished; player 2 has no row in gameweek 6.
+    assert sorted(map(tuple, rows.collect())) == [(1, 5, 9, "train"), (1, 6, 4, "test")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

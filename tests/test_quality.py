@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from season_tables import data_dir
 from pitchlake import jobs
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
 from pitchlake.quality import checks, report, reports

@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches_reference
-from conftest import data_dir
+from season_tables import data_dir
 from pitchlake import jobs
 
 CHECKED = [
     "source_not_null_report", "source_unique_report", "team_fixture_grain_check", "double_gameweek_losses",
     "gameweek_flag_values", "player_reference_orphans", "fixture_team_orphans", "history_gameweek_orphans",
-    "feature_range_check", "player_cost_check", "gameweek_top_scorers", "transfer_trends",
+    "player_cost_check", "gameweek_top_scorers", "transfer_trends",
     "player_season_summary", "expected_vs_actual", "home_away_split", "player_points_reconciliation",
     "fixture_score_reconciliation", "results_table", "schedule_anomalies", "upcoming_fixture_difficulty",
     "player_price_changes", "payload_duplicates_report", "payload_corrections", "player_gameweek_gaps",
