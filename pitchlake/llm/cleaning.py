@@ -28,6 +28,8 @@ SYMBOLS_PER_WORD = 0.3
 # Lines without closing punctuation count as menu entries up to this many words.
 MENU_WORDS = 3
 CLOSING = r"[.!?…:;\"'”»)\]。！？][\x20\x09-\x0D]*$"
+# Stock notices, and the most words a line may have to be nothing but one.
+NOTICE_WORDS = 25
 NOTICES = (
     "all rights reserved", "licensed under", "is licensed", "released under the", "terms of use", "terms of service",
     "privacy policy", "cookie policy", "we use cookies", "enable javascript", "lorem ipsum", "powered by",
@@ -66,12 +68,16 @@ def _repeated_words(words: Column) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line is worth keeping; blank lines are."""
     def judged(x: Column) -> Column:
-        words = F.size(_words(x))
-        symbols = F.octet_length(x) - F.octet_length(_without(x, SYMBOLS))
-        shouted = (F.upper(x) == x) & (F.length(F.regexp_replace(x, r"\P{Lu}+", "")) >= SHOUT_LETTERS)
-        notice = reduce(Column.__or__, [F.lower(x).contains(n) for n in NOTICES]) & (words <= 25)
-        return (words == 0) | ~(shouted | (symbols > SYMBOLS_PER_WORD * words) | notice
-                                | ((words <= MENU_WORDS) & ~x.rlike(CLOSING)))
+        def by_length(words: Column) -> Column:
+            symbols = F.octet_length(x) - F.octet_length(_without(x, SYMBOLS))
+            shouted = (F.upper(x) == x) & (F.length(F.regexp_replace(x, r"\P{Lu}+", "")) >= SHOUT_LETTERS)
+            notice = (words <= NOTICE_WORDS) & F.lower(x).rlike("|".join(NOTICES))
+            menu = (words <= MENU_WORDS) & ~x.rlike(CLOSING)
+            return ~(menu | notice | shouted | (symbols > SYMBOLS_PER_WORD * words))
+
+        # Words are counted by the spaces between them, which is close enough for these limits.
+        words = F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit(""))) + 1
+        return ~x.rlike(WORD) | let(words, by_length)
     return let(line, judged)
 
 
