@@ -168,8 +168,10 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def packed_sequences(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDOW) -> DataFrame:
     """Training sequences: sequence_id, ids, and the documents in them with their offsets."""
-    pieces = stored(token_pieces(docs, tokenizer_file, window), "pieces")
-    placed = pack(pieces.drop("ids"), window).join(pieces.select("doc_id", "start", "ids_crc32", "ids"), ["doc_id", "start", "ids_crc32"])
+    # Tokenising again for the ids takes less than keeping them on disk until the plan is known.
+    placed = pack(stored(token_pieces(docs, tokenizer_file, window, with_ids=False), "pieces"), window)
+    ids = token_pieces(docs, tokenizer_file, window).select("doc_id", "start", "ids_crc32", "ids")
+    placed = placed.join(ids, ["doc_id", "start", "ids_crc32"])
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     return placed.groupBy("sequence_id").agg(ordered.alias("parts")).select(
         "sequence_id", F.flatten("parts.ids").alias("ids"),
