@@ -23,8 +23,8 @@ STRIDE = 16
 HIDDEN = 8
 TABLE = 1 << 18
 # At most this many labelled documents of each class are used for fitting.
-TOXIC_SAMPLE = 2000
-CLEAN_SAMPLE = 4000
+TOXIC_SAMPLE = 700
+CLEAN_SAMPLE = 1400
 _STEPS = 240
 _BATCH = 512
 _PRIOR = 20.0
