@@ -28,8 +28,9 @@ def default_tokenizer() -> str:
 class _Words(dict):
     """Little-endian 32-bit token ids of words, each after ``before`` (a space or nothing)."""
 
-    def __init__(self, tokenizer, before: str):
+    def __init__(self, tokenizer, before: str, starts: _Words | None = None):
         super().__init__()
+        self.starts = self if starts is None else starts
         self.tokenizer, self.before = tokenizer, before
         letters = [c for c in range(256) if 33 <= c <= 126 or 161 <= c <= 172 or 174 <= c <= 255]
         rest = [c for c in range(256) if c not in letters]
@@ -40,6 +41,10 @@ class _Words(dict):
         return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.names))]
 
     def __missing__(self, word: str) -> bytes:
+        # A line break between two words is a token of its own, so both words can be remembered.
+        left, line, right = word.partition("\n")
+        if left and right and not left[-1].isspace() and not right[0].isspace():
+            return self[left] + self.starts[line] + self.starts[right]
         if word.isalpha():
             ids = self._word(self.before + word)
         elif word[:-1].isalpha() and word[-1] in ".,":
@@ -61,7 +66,8 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
-        self.later, self.first = _Words(self.tokenizer, " "), _Words(self.tokenizer, "")
+        self.first = _Words(self.tokenizer, "")
+        self.later = _Words(self.tokenizer, " ", self.first)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; a null text has none."""

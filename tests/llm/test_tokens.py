@@ -15,7 +15,7 @@ from pitchlake.llm.packing import fill_plan, pack, packed_sequences, token_piece
 from pitchlake.llm.tokenfiles import read_tokens, token_digests, write_tokens
 
 TEXTS = ["", None, "Hello world", " lead", "trail ", "two  spaces", "three   spaces", "a \n b\n\n c", "tab\t x", "don't 12 €5.",
-         "<|endoftext|> here", "é ñandú größe.", "a  b", "\n", "   ", "x " * 3000, "word, other. more." * 900, "end. \n", "a\n  b"]
+         "<|endoftext|> here", "é ñandú größe.", "a  b", "\n", "   ", "x " * 3000, "word, other. more." * 900, "end. \n", "a\n  b", "One.\nTwo\n\nthree\nfour five.\n", "a\n\tb\nc"]
 
 
 @pytest.fixture(scope="module")
