@@ -134,9 +134,19 @@ def fit_on(docs: DataFrame, labels: DataFrame) -> CoTrained:
     known = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label"))
     free = docs.select("doc_id").join(known, "doc_id", "left_anti").withColumn("label", F.lit(-1))
     chosen = known.orderBy(*order).limit(LABELLED_SAMPLE).unionByName(free.orderBy(*order).limit(UNLABELLED_SAMPLE))
-    rows = docs.select("doc_id", "text", *[c for c in _META if c in docs.columns]) \
-        .join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
-    return co_train(text_features(rows["text"]), meta_features(rows), rows["label"].to_numpy())
+
+    def measured(batches):
+        for batch in batches:
+            for part in (batch.slice(i, 2000) for i in range(0, len(batch), 2000)):
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], part["label"], pa.array(list(text_features(part["text"]))), pa.array(list(meta_features(part)))],
+                    ["doc_id", "label", "text", "meta"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text", *[c for c in _META if c in docs.columns]).join(F.broadcast(chosen), "doc_id") \
+        .mapInArrow(measured, f"doc_id {doc_id}, label int, text array<double>, meta array<double>").toArrow().sort_by("doc_id")
+    text, meta = (rows[c].combine_chunks().flatten().to_numpy().reshape(len(rows), -1) for c in ("text", "meta"))
+    return co_train(text, meta, rows["label"].to_numpy())
 
 
 def with_quality(docs: DataFrame, model: CoTrained) -> DataFrame:
