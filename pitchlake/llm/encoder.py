@@ -31,14 +31,14 @@ class _Words(dict):
     def __init__(self, tokenizer, before: str, starts: _Words | None = None):
         super().__init__()
         self.starts = self if starts is None else starts
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
         letters = [c for c in range(256) if 33 <= c <= 126 or 161 <= c <= 172 or 174 <= c <= 255]
         rest = [c for c in range(256) if c not in letters]
         self.names = {c: chr(c) for c in letters} | {c: chr(256 + i) for i, c in enumerate(rest)}
 
     def _word(self, word: str) -> list[int]:
         """Ids of a word of letters only, which is always one piece for the merges."""
-        return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.names))]
+        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.names))]
 
     def __missing__(self, word: str) -> bytes:
         # A line break between two words is a token of its own, so both words can be remembered.
@@ -48,7 +48,7 @@ class _Words(dict):
         if word.isalpha():
             ids = self._word(self.before + word)
         elif word[:-1].isalpha() and word[-1] in ".,":
-            ids = self._word(self.before + word[:-1]) + self._word(word[-1])
+            return self[word[:-1]] + self.starts[word[-1]]
         else:
             ids = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
         if len(self) >= _REMEMBERED:
