@@ -1,10 +1,13 @@
 """Byte-level BPE encoding and decoding with SQL functions.
 
-Texts are split into pieces, and each distinct piece of the corpus is encoded
-once: its bytes are merged pair by pair, lowest rank first, by folding over an
-array with the ranks in a literal map. Pieces are then joined back to their
-documents. Bytes are held as characters of the same number (ISO-8859-1), so
-ranks can be looked up and pieces joined as strings.
+Texts are split into pieces, and each distinct piece is encoded once: its bytes
+are merged pair by pair, lowest rank first, by folding over an array with the
+ranks in a literal map. Bytes are held as characters of the same number
+(ISO-8859-1), so ranks can be looked up and pieces joined as strings.
+
+Documents are dealt into parts of bounded text size. A part asks for each of its
+distinct pieces once, whatever the number of its documents that have it, and puts
+the ids of its documents together from the answers.
 """
 
 from __future__ import annotations
@@ -12,17 +15,24 @@ from __future__ import annotations
 import base64
 import json
 import os
+import struct
 import zlib
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm.lets import let
-from pitchlake.llm.storage import stored
+from pitchlake.llm.storage import text_volume
 
-# How the vocabulary's texts are split before merging; \s means all Unicode white space.
-PIECES = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# How the vocabulary's texts are split before merging.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PART_BYTES = 16 << 20
+# A piece that very many parts ask for is answered once for each this many of them.
+_ANSWERED_PARTS = 1 << 16
 _BUCKETS = 1 << 16
 _UNRANKED = 1 << 30
 
@@ -70,17 +80,45 @@ def encoded(piece: Column, ranks: Column) -> Column:
     return let(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), whole)
 
 
-def encode_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_file: str | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
     """doc_id and token ids of every document; null and empty texts have none, repeated rows are encoded each."""
-    ranks = rank_map(read_ranks(ranks_file))
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    pieces = numbered.select("row", "doc_id", F.posexplode_outer(
-        F.regexp_extract_all("text", F.lit(PIECES), F.lit(0))).alias("place", "piece"))
-    lexicon = stored(pieces.select("piece").where("piece is not null").distinct()
-                     .select("piece", encoded(F.col("piece"), ranks).alias("ids")), "lexicon")
-    placed = F.sort_array(F.collect_list(F.struct("place", "ids")))
-    return pieces.join(lexicon, "piece", "left").groupBy("row", "doc_id").agg(placed.alias("placed")).select(
-        "doc_id", F.flatten(F.filter("placed.ids", lambda x: x.isNotNull())).alias("ids"))
+    tokens = read_ranks(ranks_file)
+    parts = 1 + text_volume(docs) // part_bytes
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"), "doc_id", "text")
+
+    def ask(part: pa.Table) -> pa.Table:
+        split, known = regex.compile(PIECES).findall, _known_pieces(tokens)
+        asked = set()
+        for text in part["text"]:
+            asked.update(split(text.as_py() or ""))
+        asked = sorted(asked.difference(known))
+        return pa.table({"part": pa.array([part["part"][0].as_py()] * len(asked), pa.int64()), "piece": pa.array(asked, pa.string())})
+
+    def answer(part: pa.Table, answers: pa.Table) -> pa.Table:
+        split, ids = regex.compile(PIECES).findall, _known_pieces(tokens)
+        ids.update(zip(answers["piece"].to_pylist(), map(_little_endian, answers["ids"].to_pylist()), strict=True))
+        texts = [b"".join(map(ids.__getitem__, split(text.as_py() or ""))) for text in part["text"]]
+        offsets = np.cumsum([0] + [len(x) // 4 for x in texts]).astype(np.int32)
+        return pa.table({"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(
+            pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), "<i4")))})
+
+    asked = dealt.groupBy("part").applyInArrow(ask, "part long, piece string")
+    lexicon = asked.groupBy("piece", F.floor(F.col("part") / _ANSWERED_PARTS)).agg(F.collect_list("part").alias("parts")) \
+        .select("parts", "piece", encoded(F.col("piece"), rank_map(tokens)).alias("ids"))
+    answers = lexicon.select(F.explode("parts").alias("part"), "piece", "ids")
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(answer, f"doc_id {doc_id}, ids array<int>")
+
+
+def _little_endian(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
+def _known_pieces(tokens: list[str]) -> dict[str, bytes]:
+    """Pieces that are tokens as they stand, with their ids."""
+    texts = ((rank, t.encode("latin-1").decode(errors="ignore")) for rank, t in enumerate(tokens))
+    # A token that ends within a character is no text of its own.
+    return {text: _little_endian([rank]) for rank, text in texts if text.encode().decode("latin-1") == tokens[rank]}
 
 
 def decoded(ids: Column, tokens: list[str]) -> Column:
