@@ -16,7 +16,7 @@ from pathlib import Path
 import numpy as np
 
 # A space next to other white space, where words can't be told apart by spaces alone.
-_WIDE_SPACE = re.compile(r"\s (?:\s|$)")
+WIDE_SPACE = re.compile(r"\s (?:\s|$)")
 _REMEMBERED = 400_000
 
 
@@ -73,7 +73,7 @@ class Encoder:
         """The ids of a text as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
-        if _WIDE_SPACE.search(text):
+        if WIDE_SPACE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *later = text.split(" ")
         return (self.first[first] if first else b"") + b"".join(map(self.later.__getitem__, later))

@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.llm.encoder import WIDE_SPACE
 from pitchlake.llm.lets import let
 from pitchlake.llm.storage import text_volume
 
@@ -88,16 +89,17 @@ def encode_documents(docs: DataFrame, ranks_file: str | None = None, part_bytes:
 
     def ask(part: pa.Table) -> pa.Table:
         split, known = regex.compile(PIECES).findall, _known_pieces(tokens)
-        asked = set()
+        words = set()
         for text in part["text"]:
-            asked.update(split(text.as_py() or ""))
-        asked = sorted(asked.difference(known))
+            words.update(_spaced_words(text.as_py()))
+        asked = sorted({piece for word in words for piece in split(word) if piece not in known})
         return pa.table({"part": pa.array([part["part"][0].as_py()] * len(asked), pa.int64()), "piece": pa.array(asked, pa.string())})
 
     def answer(part: pa.Table, answers: pa.Table) -> pa.Table:
-        split, ids = regex.compile(PIECES).findall, _known_pieces(tokens)
+        ids = _known_pieces(tokens)
         ids.update(zip(answers["piece"].to_pylist(), map(_little_endian, answers["ids"].to_pylist()), strict=True))
-        texts = [b"".join(map(ids.__getitem__, split(text.as_py() or ""))) for text in part["text"]]
+        words = _WordIds(ids)
+        texts = [b"".join(map(words.__getitem__, _spaced_words(text.as_py()))) for text in part["text"]]
         offsets = np.cumsum([0] + [len(x) // 4 for x in texts]).astype(np.int32)
         return pa.table({"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(
             pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), "<i4")))})
@@ -110,6 +112,26 @@ def encode_documents(docs: DataFrame, ranks_file: str | None = None, part_bytes:
     return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(answer, f"doc_id {doc_id}, ids array<int>")
 
 
+class _WordIds(dict):
+    """Little-endian ids of words, put together from those of their pieces when first asked for."""
+
+    def __init__(self, pieces: dict[str, bytes]):
+        super().__init__()
+        self.pieces, self.split = pieces, regex.compile(PIECES).findall
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = b"".join(map(self.pieces.__getitem__, self.split(word)))
+        return self[word]
+
+
+def _spaced_words(text: str | None) -> list[str]:
+    """A text cut before its spaces, where a piece always starts; texts with wider white space stay whole."""
+    if not text or WIDE_SPACE.search(text):
+        return [text or ""]
+    first, *later = text.split(" ")
+    return [first, *[" " + word for word in later]]
+
+
 def _little_endian(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}i", *ids)
 

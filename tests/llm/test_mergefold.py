@@ -9,7 +9,7 @@ from pitchlake.llm.mergefold import PIECES, decoded, encode_documents, read_rank
 
 TEXTS = ["", None, "Hello world's  end.\n\n next", "é ñandú größe 12345 €!!", "   ", "a b   c", "unbelievablyness thhaheandtion " * 5,
          "\t\ttabs\r\n", "<|endoftext|>", "日本語 テキスト 🙂", "don't we'll",
-         "a\x1cb \x1f\x85c\u00a0\u2028 d\u200b"]
+         "a\x1cb \x1f\x85c\u00a0\u2028 d\u200b", " lead", "trail ", "two  spaces   three", "a \n b\n\n c", "end. \n", "a\n  b", "\n "]
 
 
 def test_ids_and_round_trip(spark):
