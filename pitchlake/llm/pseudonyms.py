@@ -25,7 +25,7 @@ SECRET = (r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
 NATIONAL_ID = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-PHONE = r"(?<!\d)(?:\+1[ .-]?)?\(?[2-9]\d\d\)?[ .-][2-9]\d\d[ .-]\d{4}(?!\d)"
+PHONE = r"(?<!\d)(?:\+1[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 PERSONAL = "|".join([MAIL, SECRET, ADDRESS, DATE, NATIONAL_ID, PHONE, CARD])
 
@@ -79,10 +79,14 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
+    # Area codes and exchanges from 200 up are the ones in use; they and the lower ones are each permuted among themselves.
+    first = lambda code: F.when(code < 200, 0).otherwise(200)
+    size = lambda code: F.when(code < 200, 200).otherwise(800)
+
     def renamed(digits: Column) -> Column:
         area, exchange, line = (F.substring(digits, *at).cast("long") for at in ((-10, 3), (-7, 3), (-4, 4)))
-        pair = _permuted(area - 200, (exchange - 200) * 10000 + line, F.lit(800), F.lit(8_000_000), key)
-        new = let(pair, lambda p: F.concat((p["l"] + 200).cast("string"), (p["r"] + 2_000_000).cast("string")))
+        pair = _permuted(area - first(area), (exchange - first(exchange)) * 10000 + line, size(area), size(exchange) * 10000, key)
+        new = let(pair, lambda p: F.concat(_padded(p["l"] + first(area), 3), _padded(p["r"] + first(exchange) * 10000, 7)))
         return _refilled(value, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), new))
     return let(_digits(value), renamed)
 
