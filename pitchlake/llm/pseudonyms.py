@@ -26,8 +26,9 @@ ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1
 DATE = r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
 NATIONAL_ID = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<!\d)(?:\+1[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PERSONAL = "|".join([MAIL, SECRET, ADDRESS, DATE, NATIONAL_ID, PHONE, CARD])
+# A run of digit groups, up to the next value of another kind; card numbers are looked for in it.
+CARDS = rf"(?<!\d)\d(?:(?:[ -](?!{DATE}|{NATIONAL_ID}|{PHONE}))?\d){{12,}}+"
+PERSONAL = "|".join([MAIL, SECRET, ADDRESS, DATE, NATIONAL_ID, PHONE, CARDS])
 
 
 def _permuted(left: Column, right: Column, lefts: Column, rights: Column, tweak: str) -> Column:
@@ -67,17 +68,40 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """Another valid card number for a valid one."""
     def renamed(digits: Column) -> Column:
         half = F.floor((F.length(digits) - 1) / 2).cast("int")
         rest = F.length(digits) - 1 - half
         power = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("long")
         pair = _permuted(F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, rest), power(half), power(rest), key)
         body = let(pair, lambda p: F.concat(_padded(p["l"], half), _padded(p["r"], rest), F.lit("0")))
-        return F.when(_luhn_sum(digits) % 10 != 0, value).otherwise(let(body, lambda b: _refilled(value, F.concat(
-            F.substring(b, F.lit(1), F.length(b) - 1), ((10 - _luhn_sum(b) % 10) % 10).cast("string")))))
+        return let(body, lambda b: _refilled(value, F.concat(
+            F.substring(b, F.lit(1), F.length(b) - 1), ((10 - _luhn_sum(b) % 10) % 10).cast("string"))))
     return let(_digits(value), renamed)
 
 
+def _cards(run: Column, key: str) -> Column:
+    """``run`` with its card numbers replaced, and how many there were; returns a struct (text, n).
+
+    A card number is the longest stretch of whole digit groups, from the left,
+    that has 13 to 19 digits and a right check digit. Groups beside it, such as
+    a security code or an expiry date, stay.
+    """
+    def replaced(groups: Column) -> Column:
+        stretch = lambda i, j: F.array_join(F.slice(groups, i + 1, j - i + 1), "")
+        valid = lambda digits: F.when(F.length(digits).between(13, 19), _luhn_sum(digits) % 10 == 0).otherwise(False)
+
+        def step(done: Column, i: Column) -> Column:
+            state = lambda text, n, after: F.struct(F.concat(done["text"], text).alias("text"), (done["n"] + n).alias("n"), after.alias("after"))
+            ends = F.filter(F.sequence(i, F.least(i + 18, F.size(groups) - 1)), lambda j: let(_digits(stretch(i, j)), valid))
+            return F.when(i < done["after"], done).otherwise(let(F.array_max(ends), lambda j: F.when(
+                j.isNull(), state(F.get(groups, i), 0, i + 1)).otherwise(state(let(stretch(i, j), lambda v: _card(v, key)), 1, j + 1))))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"), F.lit(0).alias("after"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, lambda done: F.struct(done["text"], done["n"]))
+    return let(F.split(run, "(?=[ -])"), replaced)
+
+
 def _phone(value: Column, key: str) -> Column:
     # Area codes and exchanges from 200 up are the ones in use; they and the lower ones are each permuted among themselves.
     first = lambda code: F.when(code < 200, 0).otherwise(200)
@@ -135,14 +159,19 @@ def _secret(value: Column, key: str) -> Column:
     return F.concat(label, _hashed(F.substring(value, F.length(label) + 1, F.length(value)), key))
 
 
-def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one piece of personal data; a value that fails its format's checks is returned as it is."""
+def _replaced(value: Column, key: str) -> Column:
+    """What stands in for one match of ``PERSONAL``, and how many values were replaced in it; a struct (text, n)."""
     def whole(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
-    return F.when(value.contains("@"), _mail(value, key)).when(whole(SECRET), _secret(value, key)) \
+    one = F.when(value.contains("@"), _mail(value, key)).when(whole(SECRET), _secret(value, key)) \
         .when(whole(ADDRESS), _address(value, key)).when(whole(DATE), _date(value, key)) \
-        .when(whole(NATIONAL_ID), _national_id(value, key)).when(whole(PHONE), _phone(value, key)) \
-        .otherwise(_card(value, key))
+        .when(whole(NATIONAL_ID), _national_id(value, key)).when(whole(PHONE), _phone(value, key))
+    return let(one, lambda new: F.when(new.isNull(), _cards(value, key)).otherwise(F.struct(new.alias("text"), F.lit(1).alias("n"))))
+
+
+def pseudonym(value: Column, key: str) -> Column:
+    """The pseudonym of one piece of personal data; a value that fails its format's checks is returned as it is."""
+    return _replaced(value, key)["text"]
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
@@ -152,18 +181,16 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     without personal data stay as they are, and numbers that fail their checks
     (a card number's check digit, a day that does not exist) are left alone.
     """
-    def joined(pieces: Column, found: Column) -> Column:
-        return F.array_join(F.flatten(F.zip_with(
-            pieces, F.transform(found, lambda v: pseudonym(v, key)), lambda p, r: F.array(p, F.coalesce(r, F.lit(""))))), "")
-
     found = F.when(F.col("text").rlike("[0-9@=:]|AKIA"), F.regexp_extract_all("text", F.lit(f"({PERSONAL})"), F.lit(1))) \
         .otherwise(F.array().cast("array<string>"))
     columns = [f"`{c}`" for c in docs.columns if c not in ("text", "n_pseudonyms")]
-    marked = docs.select(*columns, "text", found.alias("__found"))
-    new = F.when(F.size("__found") > 0, joined(F.split("text", PERSONAL, -1), F.col("__found"))).otherwise(F.col("text"))
+    marked = docs.select(*columns, "text", F.transform(found, lambda v: _replaced(v, key)).alias("__new"))
+    joined = F.array_join(F.flatten(F.zip_with(
+        F.split("text", PERSONAL, -1), F.col("__new.text"), lambda p, r: F.array(p, F.coalesce(r, F.lit(""))))), "")
+    new = F.when(F.size("__new") > 0, joined).otherwise(F.col("text"))
     order = [f"`{c}`" for c in docs.columns if c != "n_pseudonyms"]
-    return marked.select(*columns, new.alias("text"), F.coalesce(F.size("__found"), F.lit(0)).alias("n_pseudonyms")) \
-        .select(*order, "n_pseudonyms")
+    return marked.select(*columns, new.alias("text"), F.aggregate(
+        F.coalesce("__new.n", F.array().cast("array<int>")), F.lit(0), lambda a, b: a + b).alias("n_pseudonyms")).select(*order, "n_pseudonyms")
 
 
 def corpus_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
