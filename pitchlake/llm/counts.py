@@ -43,6 +43,19 @@ def _unpacked(data: bytes) -> np.ndarray:
     return eight.view("<u8").ravel()
 
 
+def added_up(asked: pa.Table) -> pa.Table:
+    """Answer the requests of one block: the corpus total of every key asked for, in 64 bits where 32 are too few."""
+    keys = [_unpacked(x) for x in asked["keys"].to_pylist()]
+    counts = np.concatenate([np.frombuffer(x, "<u4") for x in asked["counts"].to_pylist()])
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(place, weights=counts)[place]
+    totals = np.split(sums, np.cumsum([len(k) for k in keys])[:-1])
+    wide = [bool(x.max(initial=0) >= 2**32) for x in totals]
+    return pa.table({"part": asked["part"], "block": asked["block"], "wide": pa.array(wide, pa.bool_()),
+                     "totals": pa.array([x.astype("<u8" if w else "<u4").tobytes() for x, w in zip(totals, wide, strict=True)],
+                                        pa.binary())})
+
+
 def with_counts(docs: DataFrame, items: Callable[[pa.Table], np.ndarray],
                 answer: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str,
                 part_bytes: int = PART_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -66,26 +79,17 @@ def with_counts(docs: DataFrame, items: Callable[[pa.Table], np.ndarray],
             "keys": pa.array([_packed(keys[edges[b]:edges[b + 1]]) for b in full], pa.binary()),
             "counts": pa.array([count[edges[b]:edges[b + 1]].astype("<u4").tobytes() for b in full], pa.binary())})
 
-    def total(asked: pa.Table) -> pa.Table:
-        keys = [_unpacked(x) for x in asked["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, "<u4") for x in asked["counts"].to_pylist()])
-        _, place = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(place, weights=counts)[place]
-        ends = np.cumsum([len(k) for k in keys])
-        return pa.table({"part": asked["part"], "block": asked["block"],
-                         "totals": pa.array([x.astype("<u4").tobytes() for x in
-                                             np.split(np.minimum(sums, 2**32 - 1), ends[:-1])], pa.binary())})
-
     def reply(part: pa.Table, answers: pa.Table) -> pa.Table:
         hashes = items(part)
         order = np.argsort(answers["block"].to_numpy())
         packed = answers["totals"].to_pylist()
-        totals = np.concatenate([np.frombuffer(packed[i], "<u4") for i in order] or [np.zeros(0, "<u4")])
+        wide = answers["wide"].to_pylist()
+        totals = np.concatenate([np.frombuffer(packed[i], "<u8" if wide[i] else "<u4") for i in order] or [np.zeros(0, "<u4")])
         _, _, place = asked_keys(hashes)
         return answer(part, hashes, totals[place])
 
     asked = dealt.groupBy("part").applyInArrow(ask, "block long, part long, keys binary, counts binary")
-    answers = asked.groupBy("block").applyInArrow(total, "part long, block long, totals binary")
+    answers = asked.groupBy("block").applyInArrow(added_up, "part long, block long, wide boolean, totals binary")
     return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(reply, schema)
 
 
