@@ -23,7 +23,9 @@ MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-
 SECRET = (r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}"
           r"[\"']?[A-Za-z0-9/+_-]{8,})")
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-DATE = r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
+_YEAR, _PART = r"(?:19|20)\d\d", r"(?:0?[1-9]|[12]\d|3[01])"
+DATE = (rf"(?:(?<!\d){_YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)|(?<!\d)(?<!\d[/.])(?:"
+        rf"{_YEAR}/{_PART}/{_PART}|{_YEAR}\.{_PART}\.{_PART}|{_PART}/{_PART}/{_YEAR}|{_PART}\.{_PART}\.{_YEAR})(?![/.]?\d))")
 NATIONAL_ID = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<!\d)(?:\+1[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
 # A run of digit groups, up to the next value of another kind; card numbers are looked for in it.
@@ -131,14 +133,43 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    # 1900-1999 has 92 x 397 days and 2000-2099 has 75 x 487.
-    old = value < "2000"
-    first = F.when(old, F.lit("1900-01-01")).otherwise(F.lit("2000-01-01")).cast("date")
-    rights = F.when(old, 397).otherwise(487)
-    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), first)
-    pair = _permuted(F.floor(day / rights), day % rights, F.when(old, 92).otherwise(75), rights, key)
-    new = let(pair, lambda p: F.date_add(first, (p["l"] * rights + p["r"]).cast("int")).cast("string"))
-    return F.when(day.isNull(), value).otherwise(new)
+    """Another day of the same century, written like ``value``.
+
+    With the year last, slashes put the month first and dots the day. Where only
+    the other order gives a day, the new day of the month is also over 12, so that
+    it cannot be read as a different date.
+    """
+    def renamed(parts: Column) -> Column:
+        part = lambda i: F.get(parts, F.lit(i))
+        slash, year_first = value.contains("/"), F.length(part(0)) == 4
+        odd = ~year_first & F.when(slash, part(0).cast("int") > 12).otherwise(part(1).cast("int") > 12)
+        month_first = ~year_first & (slash != odd)
+        year = F.when(year_first, part(0)).otherwise(part(2))
+        month = F.when(month_first, part(0)).otherwise(part(1))
+        day = F.when(year_first, part(2)).when(month_first, part(1)).otherwise(part(0))
+        # 1900-1999 has 92 x 397 days and 2000-2099 has 75 x 487.
+        old = year < "2000"
+        first = F.when(old, F.lit("1900-01-01")).otherwise(F.lit("2000-01-01")).cast("date")
+        lefts, rights = F.when(old, 92).otherwise(75), F.when(old, 397).otherwise(487)
+        known = F.date_diff(F.try_to_date(F.concat_ws("-", year, _padded(month, 2), _padded(day, 2)), "yyyy-MM-dd"), first)
+
+        def turn(at: Column, i: Column) -> Column:
+            pair = _permuted(F.floor(at / rights), at % rights, lefts, rights, key)
+            return F.when((i > 0) & (F.dayofmonth(F.date_add(first, at)) > 12), at) \
+                .otherwise(let(pair, lambda p: (p["l"] * rights + p["r"]).cast("int")))
+
+        def written(new: Column) -> Column:
+            short = (F.length(month) == 1) | (F.length(day) == 1)
+            text = lambda form: F.date_format(new, form)
+            y, m, d = text("yyyy"), F.when(short, text("M")).otherwise(text("MM")), F.when(short, text("d")).otherwise(text("dd"))
+            mark = F.substring(F.regexp_replace(value, r"\d", ""), 1, 1)
+            return F.when(year_first, F.concat(y, mark, m, mark, d)).when(month_first, F.concat(m, mark, d, mark, y)) \
+                .otherwise(F.concat(d, mark, m, mark, y))
+
+        # Permuting again until the day is over 12 keeps such days apart; 64 turns always suffice in practice.
+        turns = F.sequence(F.lit(0), F.when(odd, 63).otherwise(0))
+        return F.when(known.isNull(), value).otherwise(let(F.date_add(first, F.aggregate(turns, known, turn)), written))
+    return let(F.split(value, "[-/.]"), renamed)
 
 
 def _hashed(value: Column, key: str) -> Column:
