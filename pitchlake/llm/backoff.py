@@ -1,9 +1,9 @@
 """Language-model scores from n-gram counts over the whole corpus.
 
-Stupid backoff: a word scores its count after the previous word divided by the
-previous word's count when the pair occurs at least ``min_count`` times in the
-corpus, and otherwise 0.4 times its own relative frequency. Scores are natural
-logarithms summed per document. The count tables are partitioned by hash and
+Stupid backoff: a word scores the count of the n-gram it ends divided by the
+count of the words before it when that n-gram occurs at least ``min_count`` times
+in the corpus, otherwise 0.4 times its score in the next shorter n-gram, down to
+its own relative frequency. Scores are natural logarithms summed per document. The count tables are partitioned by hash and
 joined to each document's n-grams; no table is collected or broadcast.
 """
 
@@ -14,15 +14,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.llm.counts import with_counts
-from pitchlake.llm.words import mix, split_words
+from pitchlake.llm.words import Words, mix, split_words
 
 BACKOFF = 0.4
 _TOTAL = np.uint64(0)  # the item that counts all words
-_PAIR = np.uint64(2)
 
 
-def score_documents(docs: DataFrame, min_count: int = 2) -> DataFrame:
-    """Score every document against the word and word-pair counts of all of them.
+def _grams(words: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 2 to ``order``, the place of the last word of every n-gram and the n-gram's hash."""
+    found = []
+    for n in range(2, order + 1):
+        last = np.arange(n - 1, len(words.row))
+        last = last[words.row[last] == words.row[last - n + 1]]
+        gram = np.full(len(last), n, np.uint64)
+        for back in range(n - 1, -1, -1):
+            gram = mix(gram, words.hash[last - back])
+        found.append((last, gram))
+    return found
+
+
+def score_documents(docs: DataFrame, min_count: int = 2, order: int = 2) -> DataFrame:
+    """Score every document against the counts of all n-grams of up to ``order`` words in all of them.
 
     Returns doc_id, n_words, n_backed_off (words scored by their own frequency
     because their pair is rarer than ``min_count``), log_score (sum) and
@@ -33,22 +45,23 @@ def score_documents(docs: DataFrame, min_count: int = 2) -> DataFrame:
 
     def items(part: pa.Table) -> np.ndarray:
         words = split_words(part["text"])
-        follows = words.row[1:] == words.row[:-1]
-        pairs = mix(mix(np.full(int(follows.sum()), _PAIR), words.hash[:-1][follows]), words.hash[1:][follows])
-        return np.concatenate([np.full(len(words.hash), _TOTAL), words.hash, pairs])
+        return np.concatenate([np.full(len(words.hash), _TOTAL), words.hash, *[gram for _, gram in _grams(words, order)]])
 
     def answer(part: pa.Table, hashes: np.ndarray, totals: np.ndarray) -> pa.Table:
         words = split_words(part["text"])
         n = len(words.row)
-        count = totals[n:2 * n].astype(float)
-        score = np.log(count) - np.log(totals[0] if n else 1)
-        backed = np.ones(n, bool)
-        later = np.flatnonzero(words.row[1:] == words.row[:-1]) + 1
-        pair = totals[2 * n:].astype(float)
-        seen = pair >= min_count
-        score[later] += np.log(BACKOFF)
-        score[later[seen]] = np.log(pair[seen]) - np.log(count[later[seen] - 1])
-        backed[later[seen]] = False
+        shorter = totals[n:2 * n].astype(float)
+        score = np.log(shorter) - np.log(totals[0] if n else 1)
+        backed, at = np.ones(n, bool), 2 * n
+        for last, gram in _grams(words, order):
+            count = totals[at:at + len(gram)].astype(float)
+            at += len(gram)
+            seen = count >= min_count
+            score[last] += np.log(BACKOFF)
+            score[last[seen]] = np.log(count[seen]) - np.log(shorter[last[seen] - 1])
+            backed[last[seen]] = False
+            shorter = np.zeros(n)
+            shorter[last] = count
         length = words.per_row()
         total = np.bincount(words.row, weights=score, minlength=words.rows)
         return pa.table({
