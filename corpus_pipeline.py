@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitchlake.llm.cleaning import judge_documents
 from pitchlake.llm.identity import equal_documents
 from pitchlake.llm.overlap import linked_documents
-from pitchlake.llm.packing import packed_sequences
+from pitchlake.llm.packing import packed_files
 from pitchlake.llm.pseudonyms import KEY_CONF, pseudonymised
 from pitchlake.llm.storage import stored
 
@@ -42,7 +42,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the tokenised documents into training sequences."""
-    return packed_sequences(docs)
+    return packed_files(docs)
 
 
 def _with_text(docs: DataFrame, changed: DataFrame, text: str) -> DataFrame:

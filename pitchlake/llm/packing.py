@@ -167,11 +167,23 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def packed_sequences(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDOW) -> DataFrame:
-    """Training sequences: sequence_id, ids, and the documents in them with their offsets."""
+    """Training sequences: sequence_id, ids, and the documents in them with their offsets.
+
+    Repeated rows and rows without doc_id are packed each.
+    """
+    return packed_files(stored(docs.select("doc_id", "text"), "texts"), tokenizer_file, window)
+
+
+def packed_files(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDOW) -> DataFrame:
+    """:func:`packed_sequences` of a table just as it is read from Parquet files, without storing it again."""
+    # A row is known by its place in the files: doc_id may repeat or be null.
+    place = [F.xxhash64("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
+    rows = docs.select(F.struct("doc_id", *place).alias("doc_id"), "text")
+    pieces = stored(token_pieces(rows, tokenizer_file, window, with_ids=False), "pieces") \
+        .select("doc_id.*", "start", "length", "ids_crc32")
     # Tokenising again for the ids takes less than keeping them on disk until the plan is known.
-    placed = pack(stored(token_pieces(docs, tokenizer_file, window, with_ids=False), "pieces"), window)
-    ids = token_pieces(docs, tokenizer_file, window).select("doc_id", "start", "ids_crc32", "ids")
-    placed = placed.join(ids, ["doc_id", "start", "ids_crc32"])
+    ids = token_pieces(rows, tokenizer_file, window).select("doc_id.__file", "doc_id.__row", "start", "ids")
+    placed = pack(pieces, window).join(ids, ["__file", "__row", "start"])
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
     return placed.groupBy("sequence_id").agg(ordered.alias("parts")).select(
         "sequence_id", F.flatten("parts.ids").alias("ids"),

@@ -59,6 +59,14 @@ def test_sequences_are_gapless_and_whole(spark, ids):
         assert [x for _, piece in sorted(parts[i * 3].items()) for x in piece] == [*ids(text), 1]
 
 
+def test_repeated_rows_and_null_ids_are_packed_once_each(spark, ids):
+    texts = [(1, "x y " * 90), (1, "x y " * 90), (None, "no id"), (None, "no id"), (None, "other")]
+    rows = packed_sequences(spark.createDataFrame(texts, "doc_id long, text string").repartition(2), window=64).collect()
+    assert all(len(r.ids) == sum(p.length for p in r.documents) <= 64 for r in rows)
+    assert sorted(x for r in rows for x in r.ids) == sorted(x for _, t in texts for x in [*ids(t), 1])
+    assert sum(p.doc_id is None for r in rows for p in r.documents) == 3
+
+
 def test_plan_uses_each_piece_once_with_little_padding():
     rng = np.random.default_rng(3)
     lengths = np.concatenate([np.minimum(rng.geometric(0.002, 20000), 2048), np.full(7000, 700)])
