@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from pitchlake.llm.encoder import description, encoder
 from pitchlake.llm.storage import text_volume
@@ -27,13 +28,15 @@ PAGE_BYTES = 256 << 10
 
 
 def write_tokens(docs: DataFrame, location: str, tokenizer_file: str | None = None, end_id: int = END_ID) -> None:
-    """Tokenise documents and write doc_id, n_tokens and ids to a new folder ``location``.
+    """Tokenise documents and write doc_id, n_tokens, ids and their other columns to a new folder ``location``.
 
+    The text itself is not written, nor are columns named n_tokens, ids or file.
     Every document ends with ``end_id``; a null or empty text is that id alone.
     Each file holds a range of doc_id, and file names follow their order. An
     empty table gives files without rows.
     """
     text, end = description(tokenizer_file), np.array([end_id], "<u4").tobytes()
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_tokens", "ids", "file")]
 
     def encoded(batches):
         encode = encoder(text).encode
@@ -42,13 +45,14 @@ def write_tokens(docs: DataFrame, location: str, tokenizer_file: str | None = No
             length = np.array([len(x) // 4 for x in ids], np.int32)
             offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(length), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))],
-                ["doc_id", "n_tokens", "ids"])
+                [batch["doc_id"], pa.array(length), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4"))),
+                 *[batch[c] for c in others]], ["doc_id", "n_tokens", "ids", *others])
 
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    schema = StructType([docs.schema["doc_id"], StructField("n_tokens", IntegerType()), StructField("ids", ArrayType(IntegerType())),
+                         *[docs.schema[c] for c in others]])
     files = 1 + text_volume(docs) // FILE_BYTES
-    docs.select("doc_id", "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id") \
-        .mapInArrow(encoded, f"doc_id {doc_id}, n_tokens int, ids array<int>").write \
+    docs.select("doc_id", "text", *[f"`{c}`" for c in others]).repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id") \
+        .mapInArrow(encoded, schema).write \
         .option("compression", "zstd").option("parquet.writer.version", "PARQUET_2_0") \
         .option("parquet.enable.dictionary", "false").option("parquet.enable.dictionary#ids.list.element", "true") \
         .option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.page.size", PAGE_BYTES).parquet(location)

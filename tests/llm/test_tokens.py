@@ -45,6 +45,7 @@ def test_files_hold_every_document_in_order(spark, scratch_dir, ids):
         assert row[1:] == (start, len(expected), zlib.crc32(expected.tobytes()))
         start += len(expected)
     assert tokens.where("doc_id = 6").first()["ids"] == [*ids("Hello world"), 0]
+    assert tokens.where("length = 'other'").count() == len(TEXTS) and "text" not in tokens.columns
 
 
 def test_sequences_are_gapless_and_whole(spark, ids):
