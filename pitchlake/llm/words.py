@@ -70,10 +70,10 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     ends[edge] = solid[edge]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     row = np.searchsorted(at, start, side="right") - 1
-    return Words(data, start, end, row, _hashed(lower, start, end), rows)
+    return Words(data, start, end, row, span_hashes(lower, start, end), rows)
 
 
-def _hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash each span eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eights = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
