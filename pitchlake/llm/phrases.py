@@ -10,6 +10,7 @@ asked for, ties included.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -28,17 +29,14 @@ NO_LANGUAGE = "und"
 # Texts are cut into pieces at these characters, and pieces into words at spaces and tabs.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
-# The first words tried are this many times the phrases asked for; later searches take so many times more.
-FIRST_WORDS = 2
-MORE_WORDS = 8
+# The first search tries the rarest words, up to this share of all word occurrences.
+FIRST_SHARE = 0.5
 # Bits in the filter of phrases that may be grown. A fuller filter only lets more infrequent phrases be counted.
 FILTER_BITS = 1 << 25
 _SLICE_BYTES = 8 << 20
 
-_KIND = np.zeros(256, np.uint8)
-_KIND[list(SPACES)], _KIND[list(PIECE_ENDS)] = 1, 2
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_KIND = bytes(1 if c in SPACES else 2 if c in PIECE_ENDS else 0 for c in range(256))
+_LOWER = bytes(range(256)).lower()
 
 
 class KeySet:
@@ -58,40 +56,50 @@ class KeySet:
 
 
 class _Text:
-    """The words of a text column, lower-cased: their bytes with one space after each, and which of them are neighbours."""
+    """The words of a text column, lower-cased, with a hash of each and the piece of text that it lies in."""
 
     def __init__(self, texts: pa.Array, languages: pa.Array):
         data, at = text_bytes(texts)
-        data, kind = _LOWER[data], _KIND[data]
+        kind = np.frombuffer(data.tobytes().translate(_KIND), np.uint8)
         solid = kind == 0
-        edge = np.zeros(len(data) + 1, bool)
-        edge[at] = True
-        begins, ends = solid.copy(), solid.copy()
-        begins[1:] &= ~solid[:-1] | edge[1:-1]
-        ends[:-1] &= ~solid[1:] | edge[1:-1]
+        begins, ends = np.empty(len(data), bool), np.empty(len(data), bool)
+        begins[:1], ends[-1:] = solid[:1], solid[-1:]
+        np.greater(solid[1:], solid[:-1], out=begins[1:])
+        np.greater(solid[:-1], solid[1:], out=ends[:-1])
+        edge = np.unique(at)
+        edge = edge[(edge > 0) & (edge < len(data))]
+        begins[edge], ends[edge - 1] = solid[edge], solid[edge - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        row = np.searchsorted(at, start, side="right") - 1
-        self.piece = np.cumsum(kind == 2)[start] + row if len(start) else start
+        row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, at)))
+        self.piece = np.searchsorted(np.flatnonzero(kind == 2), start) + row
         self.language = languages.dictionary_encode()
         seeds = np.array([int.from_bytes((x.as_py() + "\0" * 8).encode()[:8], "little") + len(x.as_py()) for x in self.language.dictionary], np.uint64)
-        self.row, self.hash = row, span_hashes(data, start, end)
+        letters = np.frombuffer(data[solid].tobytes().translate(_LOWER), np.uint8)
+        stop = np.cumsum(end - start)
+        self.row, self.hash = row, span_hashes(letters, stop - (end - start), stop)
         self.seed = seeds[self.language.indices.to_numpy()][row] if len(row) else self.hash
-        # One byte after each word is free for the space.
-        self.data = np.full(int((end - start + 1).sum()), 32, np.uint8)
-        self.end = np.cumsum(end - start + 1)
-        self.start = self.end - (end - start + 1)
-        self.data[_spans(self.start, end - start)] = data[solid]
+        self.letters, self.stop = letters, stop
 
     def keys(self, words: int) -> np.ndarray:
         """A key of every phrase of so many words, by place of its first word; phrases across pieces have one too."""
         n = max(len(self.hash) - words + 1, 0)
         return reduce(lambda h, k: mix(h, self.hash[k:k + n]), range(words), self.seed[:n])
 
+    def together(self, words: int) -> np.ndarray:
+        """Whether the phrase of so many words at each place lies within one piece."""
+        n = max(len(self.hash) - words + 1, 0)
+        return self.piece[:n] == self.piece[words - 1:][:n]
+
     def phrases(self, first: np.ndarray, words: int) -> pa.Array:
         """The phrases that start at these words, their words joined by single spaces."""
-        start, end = self.start[first], self.end[first + words - 1] - 1
-        offsets = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int64)
-        return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(self.data[_spans(start, end - start)]))
+        before = np.concatenate([[0], self.stop])
+        parts = []
+        for k in range(words):
+            start, end = before[first + k], before[first + k + 1]
+            offsets = np.concatenate([[0], np.cumsum(end - start)])
+            parts.append(pa.LargeStringArray.from_buffers(
+                len(first), pa.py_buffer(offsets), pa.py_buffer(self.letters[_spans(start, end - start)])))
+        return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
 
 
 def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -100,49 +108,62 @@ def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)
 
 
-def _counted(docs: DataFrame, words: int, least: int, common: KeySet | None = None, tried: KeySet | None = None,
-             grown: KeySet | None = None) -> DataFrame:
-    """Phrases of so many words that occur at least so often: lang, phrase, key, inner and f.
-
-    Without filters all of them are counted. Otherwise all words must be
-    ``common``, and the phrase must start or end with a word that is ``tried``
-    and be one of the phrases ``grown`` with one more word on the other side.
-    ``inner`` tells whether it both starts and ends with a tried word.
-    """
-    def batch_counts(texts: pa.Array, languages: pa.Array) -> pa.Table:
-        text = _Text(texts, languages)
-        if len(text.hash) < words:
-            first, key, inner = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
-        else:
-            key = text.keys(words)
-            n = len(key)
-            keep, inner = text.piece[:n] == text.piece[words - 1:], np.ones(n, bool)
-            if tried is not None:
-                one, shorter = text.keys(1), text.keys(words - 1)
-                known, rare = common.holds(one), tried.holds(one)
-                frequent = grown.holds(shorter)
-                keep &= known[:n] & known[words - 1:] & ((rare[:n] & frequent[:n]) | (rare[words - 1:] & frequent[1:n + 1]))
-                inner = rare[:n] & rare[words - 1:]
-            first = np.flatnonzero(keep)
-            key, inner = key[first], inner[first]
-        lang = text.language.take(pa.array(text.row[first])) if len(first) else text.language.slice(0, 0)
-        rows = pa.table({"lang": lang.dictionary_decode(), "phrase": text.phrases(first, words), "key": key.view(np.int64), "inner": inner})
-        out = rows.group_by(["lang", "phrase", "key", "inner"]).aggregate([([], "count_all")])
-        return out.rename_columns(["lang", "phrase", "key", "inner", "n"]).cast(schema)
-
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("key", pa.int64()), ("inner", pa.bool_()), ("n", pa.int64())])
-
-    def count(batches):
+def _over_texts(docs: DataFrame, rows: Callable[[_Text], pa.Table], schema: str) -> DataFrame:
+    """``rows`` of all texts, a few megabytes of them at a time."""
+    def each(batches):
         for batch in batches:
             held = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
             for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(held // _SLICE_BYTES)) + 1):
                 if len(part):
-                    rows = batch.slice(part[0], len(part))
-                    yield from batch_counts(rows["text"], rows["lang"]).to_batches()
+                    some = batch.slice(part[0], len(part))
+                    yield from rows(_Text(some["text"], some["lang"])).to_batches()
+
+    return docs.mapInArrow(each, schema)
+
+
+def _grown(docs: DataFrame, words: int, least: int, common: KeySet, tried: KeySet, shorter: KeySet) -> KeySet:
+    """The keys of all phrases of so many words that may occur ``least`` times.
 
-    found = docs.mapInArrow(count, "lang string, phrase string, key long, inner boolean, n long")
-    return found.groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.first("inner").alias("inner"), F.sum("n").alias("f")) \
-        .where(F.col("f") >= least)
+    All their words are ``common``, the first or the last is ``tried``, and one of
+    the ``shorter`` phrases is left without the word on the other side.
+    """
+    def rows(text: _Text) -> pa.Table:
+        key = text.keys(words)
+        n = len(key)
+        word, less = text.keys(1), shorter.holds(text.keys(words - 1))
+        known, rare = common.holds(word), tried.holds(word)
+        keep = text.together(words) & known[:n] & known[words - 1:][:n] & ((rare[:n] & less[:n]) | (rare[words - 1:][:n] & less[1:][:n]))
+        key, count = np.unique(key[keep], return_counts=True)
+        return pa.table({"key": key.view(np.int64), "n": count})
+
+    return KeySet(_over_texts(docs, rows, "key long, n long").groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least),
+                  common.bits)
+
+
+def _counted(docs: DataFrame, wanted: dict[int, KeySet | None], least: int, tried: KeySet | None = None) -> DataFrame:
+    """Phrases that occur ``least`` times or more: lang, phrase, size in words, key, inner and f.
+
+    ``wanted`` gives the phrases to count by their number of words, None meaning
+    all. ``inner`` tells whether a phrase both starts and ends with a ``tried`` word.
+    """
+    names = ["lang", "phrase", "size", "key", "inner", "n"]
+
+    def rows(text: _Text) -> pa.Table:
+        rare = tried.holds(text.keys(1)) if tried else np.ones(len(text.hash), bool)
+        out = []
+        for size, keys in wanted.items():
+            key = text.keys(size)
+            first = np.flatnonzero(text.together(size) if keys is None else text.together(size) & keys.holds(key))
+            # Within these few megabytes of text, a phrase is known by its key.
+            key, place, count = np.unique(key[first], return_index=True, return_counts=True)
+            first = first[place]
+            lang = pa.DictionaryArray.from_arrays(text.language.indices.take(pa.array(text.row[first])), text.language.dictionary)
+            out.append(pa.table([lang.dictionary_decode(), text.phrases(first, size).cast(pa.string()), pa.array(np.full(len(first), size, np.int32)),
+                                 pa.array(key.view(np.int64)), pa.array(rare[first] & rare[first + size - 1]), pa.array(count)], names))
+        return pa.concat_tables(out)
+
+    return _over_texts(docs, rows, "lang string, phrase string, size int, key long, inner boolean, n long") \
+        .groupBy("lang", "phrase").agg(*[F.first(c).alias(c) for c in names[2:5]], F.sum("n").alias("f")).where(F.col("f") >= least)
 
 
 def _scored(words: DataFrame, phrases: DataFrame, totals: DataFrame) -> DataFrame:
@@ -154,7 +175,7 @@ def _scored(words: DataFrame, phrases: DataFrame, totals: DataFrame) -> DataFram
         return f"array_join(slice(parts, {first}, {count}), ' ')"
 
     known = words.select("lang", "phrase", "f").unionByName(phrases.select("lang", "phrase", "f"))
-    longer = phrases.withColumn("parts", parts).where(size > 2).select("lang", "f", F.explode(F.array(
+    longer = phrases.withColumn("parts", parts).where("size > 2").select("lang", "f", F.explode(F.array(
         F.expr(joined(1, "size(parts) - 1")), F.expr(joined(2, "size(parts) - 1")))).alias("phrase"))
     open_phrases = phrases.where("inner").join(longer.distinct(), ["lang", "phrase", "f"], "left_anti")
     cuts = open_phrases.withColumn("parts", parts).select("lang", "phrase", F.col("f").alias("a"), "parts", F.explode(
@@ -184,33 +205,33 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST, max_words:
     each. An empty table gives no rows.
     """
     texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
-    every = stored(_counted(texts, 1, 1), "words")
+    every = stored(_counted(texts, {1: None}, 1), "words")
     words = stored(every.where(F.col("f") >= least), "common-words")
-    by_count = Window.partitionBy("lang").orderBy("f", "phrase")
-    rarest = words.select("lang", "f", F.row_number().over(by_count).alias("nth"))
     totals = every.groupBy("lang").agg(F.sum("f").alias("n"))
+    # Counts from one power of two up to the next form a band.
+    bands = words.groupBy("lang", F.floor(F.log2("f")).cast("int").alias("band")).agg(F.sum("f").alias("held"), F.max("f").alias("most"))
+    rarer = F.sum("held").over(Window.partitionBy("lang").orderBy("band"))
     common = KeySet(words, filter_bits)
-    finished, number = [], FIRST_WORDS * top
+    finished = []
     # Highest count of a word that phrases may start or end with, by language.
-    limits = stored(totals.join(rarest.where(F.col("nth") <= number).groupBy("lang").agg(F.max("f").alias("most")), "lang"), "limits")
+    limits = stored(bands.withColumn("rarer", rarer).join(totals, "lang").groupBy("lang", "n").agg(F.coalesce(
+        F.max(F.when(F.col("rarer") <= FIRST_SHARE * F.col("n"), F.col("most"))), F.min("most")).alias("most")), "limits")
     while not limits.isEmpty():
         tried_words = words.join(limits, "lang").where("f <= most")
         tried = KeySet(tried_words, filter_bits)
-        now, grown, levels = texts.join(F.broadcast(limits.select("lang")), "lang", "left_semi"), common, []
+        now, frequent = texts.join(F.broadcast(limits.select("lang")), "lang", "left_semi"), {1: common}
         for size in range(2, max_words + 1):
-            levels.append(stored(_counted(now, size, least, common, tried, grown), "phrases"))
-            grown = KeySet(levels[-1], filter_bits)
-        scored = _scored(words, reduce(DataFrame.unionByName, levels), limits)
+            frequent[size] = _grown(now, size, least, common, tried, frequent[size - 1])
+        del frequent[1]
+        scored = _scored(words, stored(_counted(now, frequent, least, tried), "phrases"), limits)
         order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
         best = stored(scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top), "best")
         last = best.where(F.col("rank") == top).select("lang", F.col("score").alias("last"))
-        left = words.join(limits, "lang").where("f > most").groupBy("lang", "n").agg(F.min("f").alias("next")).join(last, "lang", "left")
+        left = words.join(limits, "lang").where("f > most").groupBy("lang", "n").agg(F.min("f").alias("next"), F.max("f").alias("all"))
         # A phrase with a word of count f at either end scores 1000 * n / f at most.
-        unsettled = left.where("last is null or cast(1000 as decimal(4,0)) * n div next >= last")
-        number *= MORE_WORDS
-        more = rarest.where(F.col("nth") <= number).groupBy("lang").agg(F.max("f").alias("more"))
-        following = stored(unsettled.join(more, "lang").select("lang", "n", F.coalesce(
-            F.expr("cast(1000 as decimal(4,0)) * n div last"), F.greatest("more", "next")).alias("most")), "limits")
+        bound = "cast(1000 as decimal(4,0)) * n div"
+        following = stored(left.join(last, "lang", "left").where(f"last is null or {bound} next >= last")
+                           .select("lang", "n", F.expr(f"coalesce({bound} last, all)").alias("most")), "limits")
         finished.append(best.join(F.broadcast(following.select("lang")), "lang", "left_anti"))
         limits = following
     empty = texts.sparkSession.createDataFrame([], "lang string, phrase string, a long, l long, r long, n long, score long, rank long")
