@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.scalar import datetime_now_utc
 from pitchlake import schemas
 from pitchlake.ml import points
-from pitchlake.plans import analytics, build, incremental, refresh, staging
+from pitchlake.plans import analytics, build, incremental, refresh, staging, versions
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
 from pitchlake.quality import quarantine, report, reports
 from pitchlake.session import fresh_location, work_root
@@ -76,6 +76,11 @@ def history_elements_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.history_elements_all(read_sources(spark, source_dir).raw_element_summary)
 
 
+def player_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each player's gameweek record, with the period in which it was current."""
+    return versions.player_history_versions(read_sources(spark, source_dir).raw_element_summary)
+
+
 def latest_payload_per_player(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest raw payload per requested player id."""
     return staging.latest_payload_per_player(read_sources(spark, source_dir).raw_element_summary)

@@ -21,6 +21,7 @@ from pitchlake.operators.windows import (
     prior_count,
     trailing_avg,
     trailing_rate,
+    value_periods,
 )
 
 __all__ = [
@@ -42,4 +43,5 @@ __all__ = [
     "project_rename",
     "trailing_avg",
     "trailing_rate",
+    "value_periods",
 ]

@@ -66,3 +66,25 @@ def prior_count(condition: Column, entity: Sequence[str] | str, order: Order) ->
 def previous_value(value: str, entity: Sequence[str] | str, order: Order) -> Column:
     """The value of the immediately preceding row of the same entity."""
     return F.lag(F.col(value), 1).over(_spec(entity, order))
+
+
+def value_periods(df: DataFrame, keys: Sequence[str], at: str, values: Sequence[str]) -> DataFrame:
+    """Turn observations into versions with the period in which each was current.
+
+    ``df`` holds one row per key and time ``at``. Successive rows with equal
+    ``values`` (NULL equals NULL) form one version: ``valid_from`` is its first
+    time, ``valid_to`` the time of the next version, NULL for the newest. Values
+    that return after a change start a new version.
+
+    Unchanged rows are first dropped within each day, so a key that is observed
+    very often reaches the final ordering as its changes plus one row a day.
+    """
+    now = F.struct(*values)
+
+    def changes(rows: DataFrame, *parts: Column | str) -> DataFrame:
+        before = F.lag(now).over(Window.partitionBy(*parts).orderBy(at))
+        return rows.withColumn("_changed", ~now.eqNullSafe(before)).where("_changed").drop("_changed")
+
+    versions = changes(changes(df.select(*keys, *values, at), *keys, F.to_date(at)), *keys)
+    return versions.select(*keys, *values, F.col(at).alias("valid_from"),
+                           F.lead(at).over(Window.partitionBy(*keys).orderBy(at)).alias("valid_to"))
