@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.scalar import datetime_now_utc
 from pitchlake import schemas
-from pitchlake.ml import points
+from pitchlake.ml import backtest, points
 from pitchlake.plans import analytics, build, incremental, refresh, staging, versions
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
 from pitchlake.quality import quarantine, report, reports
@@ -358,6 +358,27 @@ def predict_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return points.predict_points(training, fresh_location(spark, "points-model"))
 
 
+def predict_next_gameweek(spark: SparkSession, source_dir: str, model_location: str | None = None) -> DataFrame:
+    """Predicted points of every player in the coming gameweek.
+
+    Uses the model kept at ``model_location``; without one, a model is fitted and kept first.
+    """
+    ms, training = _training(spark, source_dir)
+    rows = points.next_gameweek_rows(ms["fct_ml_player_features"], ms.sources.players, ms["stg_fixtures"], ms["stg_gameweeks"]) \
+        .checkpoint(eager=True)
+    if rows.isEmpty():
+        return rows.select("player_id", "gameweek_id", "features_gameweek_id", F.lit(None).cast("double").alias("predicted_points"))
+    if model_location is None:
+        model_location = fresh_location(spark, "points-model")
+        points.fit_points_model(training).write().save(model_location)
+    return points.predict_next_gameweek(rows, model_location)
+
+
+def prediction_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predictions of every finished gameweek from what was known at its deadline, beside the points scored."""
+    return backtest.prediction_backtest(read_sources(spark, source_dir))
+
+
 def prediction_error_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test-split RMSE and MAE beside the mean-label baseline."""
     _, training = _training(spark, source_dir)

@@ -14,11 +14,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlake.operators import latest_per_key
+
 FEATURES = [
     "was_home", "value", "opponent_defence_strength", "team_attack_strength",
     "three_week_players_roll_avg_points", "five_week_players_roll_avg_points", "total_games_played",
     "team_position_difference",
 ]
+REG_PARAM = 0.1
 TRAINING_COLUMNS = ["player_id", "gameweek_id", *FEATURES, "label", "label_gameweek_id", "split"]
 
 
@@ -46,7 +49,7 @@ def _numeric(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in FEATURES})
 
 
-def fit_points_model(training: DataFrame, reg_param: float = 0.1) -> PipelineModel:
+def fit_points_model(training: DataFrame, reg_param: float = REG_PARAM) -> PipelineModel:
     """Mean-impute the features and fit a ridge regression, on the 'train' split only.
 
     Rows without a label carry nothing to learn from and are left out of the fit.
@@ -69,6 +72,30 @@ def score_points(model: PipelineModel, training: DataFrame) -> DataFrame:
     return model.transform(test).select("player_id", "gameweek_id", "label", "predicted_points")
 
 
+def next_gameweek_rows(fct_ml_player_features: DataFrame, players: DataFrame, stg_fixtures: DataFrame,
+                       stg_gameweeks: DataFrame) -> DataFrame:
+    """What is known about every player whose team plays in the coming gameweek.
+
+    The coming gameweek follows the last finished one. Each player comes with the
+    features of their newest row up to then; players without one are left out.
+    Without a finished gameweek, or without fixtures in the coming one, there are
+    no rows.
+    """
+    last = stg_gameweeks.where("is_finished").agg(F.max("gameweek_id")).scalar()
+    playing = stg_fixtures.where(F.col("gameweek_id") == last + 1) \
+        .select(F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")).distinct()
+    known = fct_ml_player_features.where(F.col("gameweek_id") <= last).select("player_id", "gameweek_id", *FEATURES)
+    newest = latest_per_key(known, ["player_id"], [("gameweek_id", False)])
+    return players.select("player_id", "team_id").join(playing, "team_id", "left_semi").join(newest, "player_id").select(
+        "player_id", (last + 1).alias("gameweek_id"), F.col("gameweek_id").alias("features_gameweek_id"), *FEATURES)
+
+
+def predict_next_gameweek(rows: DataFrame, model_location: str) -> DataFrame:
+    """Score the rows of :func:`next_gameweek_rows` with the model kept at ``model_location``."""
+    return PipelineModel.load(model_location).transform(_numeric(rows)).select(
+        "player_id", "gameweek_id", "features_gameweek_id", "predicted_points")
+
+
 def predict_points(training: DataFrame, model_location: str | None = None) -> DataFrame:
     """Fit on the train split, keep the model (when a location is given) and score the test split."""
     model = fit_points_model(training)

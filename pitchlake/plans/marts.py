@@ -76,6 +76,21 @@ def dim_fixtures(stg_fixtures: DataFrame, dim_teams: DataFrame) -> DataFrame:
                         "away_team_name", "away_team_id", "home_team_score", "away_team_score", "is_finished")
 
 
+def with_difficulty(matches: DataFrame, dim_teams: DataFrame) -> DataFrame:
+    """Add the opponent's defence and the own team's attack, each as it is at the match's ground.
+
+    Takes team_id, opponent_team_id and was_home. Either strength is NULL for an unknown team.
+    """
+    strengths = join_role_lookup(matches, dim_teams, "team_id", {
+        "opponent_team_id": {"strength_defence_away": "_opp_def_away", "strength_defence_home": "_opp_def_home"},
+        "team_id": {"strength_attack_home": "_own_att_home", "strength_attack_away": "_own_att_away"},
+    })
+    return strengths.withColumns({
+        "opponent_defence_strength": pick_by_flag("was_home", "_opp_def_away", "_opp_def_home"),
+        "team_attack_strength": pick_by_flag("was_home", "_own_att_home", "_own_att_away"),
+    }).drop("_opp_def_away", "_opp_def_home", "_own_att_home", "_own_att_away")
+
+
 def fct_players_gameweek(stg_player_history: DataFrame, dim_players: DataFrame, dim_teams: DataFrame,
                          as_of: datetime | None = None) -> DataFrame:
     """Player performance per gameweek with the current team and fixture difficulty.
@@ -85,13 +100,7 @@ def fct_players_gameweek(stg_player_history: DataFrame, dim_players: DataFrame,
     current team, not the one played for.
     """
     perf = join_inner_lookup(stg_player_history, dim_players, "player_id", ["web_name", "team_id"])
-    strengths = join_role_lookup(perf, dim_teams, "team_id", {
-        "opponent_team_id": {"strength_defence_away": "_opp_def_away", "strength_defence_home": "_opp_def_home"},
-        "team_id": {"strength_attack_home": "_own_att_home", "strength_attack_away": "_own_att_away"},
-    })
-    out = strengths.withColumns({
-        "opponent_defence_strength": pick_by_flag("was_home", "_opp_def_away", "_opp_def_home"),
-        "team_attack_strength": pick_by_flag("was_home", "_own_att_home", "_own_att_away"),
+    out = with_difficulty(perf, dim_teams).withColumns({
         "player_gameweek_key": surrogate_key("player_id", "gameweek_id"),
         "updated_at": build_time(as_of),
     })

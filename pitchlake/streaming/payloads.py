@@ -1,8 +1,8 @@
 """Structured Streaming over landed raw payloads.
 
-Raw payload files stream in from a landing folder. Each micro-batch is merged
-into bucketed tables with :func:`pitchlake.plans.incremental.merge_history`,
-whose newest-fetch-wins rule makes re-applying a batch harmless; together
+Raw payload files stream in from a landing folder. Each micro-batch is added to
+tables that keep the newest row of each key when read
+(:mod:`pitchlake.sources.appended`), so re-applying a batch is harmless; together
 with the stream checkpoint this gives exactly-once results after a stop and
 restart (the checkpoint records which files each batch took, and a batch that
 was applied but not yet committed is applied again without effect).
@@ -14,11 +14,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from pitchlake import schemas
 from pitchlake.plans import incremental, marts, rolling, staging
-from pitchlake.sources import Sources, partitioned
-from pitchlake.sources.partitioned import BUCKET, bucket_count
+from pitchlake.sources import Sources
+from pitchlake.sources.appended import AppendedTable
+
+HISTORY_SCHEMA = StructType([*[StructField(name, dtype) for _, name, dtype in schemas.HISTORY_FIELDS],
+                             StructField("ingestion_at", TimestampNTZType())])
 
 
 def payload_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,15 +39,19 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
     query.awaitTermination()
 
 
+def history_table(spark: SparkSession, location: str) -> AppendedTable:
+    """The appended player history at ``location``; the newest fetch of a player and gameweek wins."""
+    return AppendedTable(spark, location, HISTORY_SCHEMA, staging.HISTORY_KEY, staging.HISTORY_WINNER_ORDER)
+
+
 def payload_stream_latest(spark: SparkSession, landing_dir: str, history_location: str, checkpoint_dir: str,
-                          max_files_per_trigger: int | None = None, buckets: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert the newest per-match history of every landed payload; returns the history table."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_history(batch.sparkSession, history_location,
-                                  incremental.payload_candidates(batch), buckets)
-
-    _run(payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir)
-    return partitioned.without_bucket(partitioned.read_table(spark, history_location)).select(*schemas.HISTORY_COLUMNS)
+    history = history_table(spark, history_location)
+    _run(payload_stream(spark, landing_dir, max_files_per_trigger),
+         lambda batch, _: history.append(incremental.payload_candidates(batch)), checkpoint_dir)
+    history.compact()
+    return history.read()
 
 
 def player_form_for(history: DataFrame, sources: Sources) -> DataFrame:
@@ -55,29 +63,27 @@ def player_form_for(history: DataFrame, sources: Sources) -> DataFrame:
 
 
 def stream_player_form(spark: SparkSession, landing_dir: str, static: Sources, history_location: str,
-                       form_location: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                       buckets: int | None = None) -> DataFrame:
+                       form_location: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the rolling form table current as payloads land.
 
-    Players, teams and gameweeks are static inputs. A batch rewrites the
-    form of every player bucket it touched, from that bucket's whole history,
-    so a late payload for an early gameweek reaches every later row of the
-    player.
+    Players, teams and gameweeks are static inputs. A batch adds the form of
+    every player in it, from the player's whole history, so a late payload for an
+    early gameweek reaches every later row of the player. The form of a later
+    batch replaces that of an earlier one.
     """
-    n = bucket_count(spark, history_location, buckets)
+    history = history_table(spark, history_location)
+    empty = player_form_for(spark.createDataFrame([], HISTORY_SCHEMA), static)
+    form = AppendedTable(spark, form_location, StructType([*empty.schema, StructField("batch", LongType())]),
+                         ["player_id", "gameweek_id"], [("batch", False)])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        touched = incremental.merge_history(session, history_location,
-                                            incremental.payload_candidates(batch), n)
-        if not touched:
-            return
-        history = partitioned.read_table(session, history_location).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        form = partitioned.with_bucket(player_form_for(history, static), "player_id", n)
-        partitioned.replace_buckets(form, form_location, n, touched)
+        touched = history.append(incremental.payload_candidates(batch))
+        form.append(player_form_for(history.read(only=touched), static).withColumn("batch", F.lit(batch_id).cast("long")))
 
     _run(payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir)
-    return partitioned.without_bucket(partitioned.read_table(spark, form_location))
+    history.compact()
+    form.compact()
+    return form.read().drop("batch")
 
 
 def payload_arrivals_hourly(spark: SparkSession, landing_dir: str, counts_location: str, checkpoint_dir: str,

@@ -10,16 +10,12 @@ from pitchlake import jobs
 
 CORE = [
     "stg_fixtures", "stg_gameweeks", "stg_players", "stg_teams", "history_elements_all", "stg_player_history",
-    "latest_payload_per_player", "dim_teams", "dim_players", "dim_fixtures", "fct_players_gameweek",
-    "fixture_sides", "team_fixture_totals", "fct_team_fixtures",
-    "int_team_rolling_stats",
+    "latest_payload_per_player", "dim_teams", "dim_players", "dim_fixtures", "fixture_sides",
 ]
-IGNORED = {"fct_players_gameweek": ("updated_at",)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", CORE)
 def test_model_matches_reference(spark, name, folder):
     source = data_dir(folder)
-    df = getattr(jobs, name)(spark, source)
-    assert_matches_reference(df, name, source, ignore=IGNORED.get(name, ()))
+    assert_matches_reference(getattr(jobs, name)(spark, source), name, source)

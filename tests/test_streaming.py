@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from pathlib import Path
+
+import pytest
 
 from pitchlake.schemas import RAW_ELEMENT_SUMMARY
+from pitchlake.sources.appended import AppendedTable
 from pitchlake.streaming import payloads
 
 
@@ -22,8 +26,69 @@ def test_late_older_fetch_never_overwrites(spark, scratch_dir):
                                   RAW_ELEMENT_SUMMARY)
     newer.coalesce(1).write.parquet(f"{landing}/a")
     history, checkpoint = f"{scratch_dir}/history", f"{scratch_dir}/checkpoint"
-    first = payloads.payload_stream_latest(spark, f"{landing}/a", history, checkpoint, buckets=4).collect()
+    first = payloads.payload_stream_latest(spark, f"{landing}/a", history, checkpoint).collect()
     assert [(r.player_id, r.total_points) for r in first] == [(3, 9)]
     older.coalesce(1).write.mode("append").parquet(f"{landing}/a")
-    again = payloads.payload_stream_latest(spark, f"{landing}/a", history, checkpoint, buckets=4).collect()
+    again = payloads.payload_stream_latest(spark, f"{landing}/a", history, checkpoint).collect()
     assert [(r.player_id, r.total_points, r.ingestion_at) for r in again] == [(3, 9, datetime(2024, 8, 20))]
+
+
+def _rows(spark, *rows):
+    return spark.createDataFrame(rows, "id long, at long, name string")
+
+
+def _table(spark, location):
+    return AppendedTable(spark, location, _rows(spark).schema, ["id"], [("at", False)])
+
+
+def _parts(location) -> int:
+    return len(list(Path(location).glob("part-*")))
+
+
+def test_appended_table_keeps_the_newest_row(spark, scratch_dir):
+    location = f"{scratch_dir}/table"
+    table = _table(spark, location)
+    assert table.read().collect() == []
+    for batch in [(1, 5, "a"), (2, 5, "b")], [(1, 3, "late"), (2, 6, "c")], [(1, 3, "late")], []:
+        table.append(_rows(spark, *batch))
+    expected = [(1, 5, "a"), (2, 6, "c")]
+    assert sorted(map(tuple, table.read().collect())) == expected
+    assert list(map(tuple, table.read(only=_rows(spark, (2, 0, ""))).collect())) == expected[1:]
+    assert _parts(location) == 4
+    table.compact()
+    assert _parts(location) == 1 and sorted(map(tuple, table.read().collect())) == expected
+
+
+def test_results_outlive_later_runs(spark, scratch_dir):
+    location = f"{scratch_dir}/table"
+    first = _table(spark, location)
+    first.append(_rows(spark, (1, 1, "a")))
+    first.append(_rows(spark, (2, 1, "b")))
+    first.compact()
+    before = first.read()
+    second = _table(spark, location)
+    second.append(_rows(spark, (1, 2, "c")))
+    second.append(_rows(spark, (3, 1, "d")))
+    second.compact()
+    assert sorted(map(tuple, before.collect())) == [(1, 1, "a"), (2, 1, "b")]
+    assert sorted(map(tuple, second.read().collect())) == [(1, 2, "c"), (2, 1, "b"), (3, 1, "d")]
+    assert _parts(location) == 2
+
+
+def test_a_stop_between_batch_and_commit_loses_nothing(spark, scratch_dir, monkeypatch):
+    """The first run stops after it wrote its batch; the next run writes the batch again."""
+    rows = spark.createDataFrame([(3, datetime(2024, 8, 20), _body(9), "u", "element-summary")], RAW_ELEMENT_SUMMARY)
+    rows.coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    append = AppendedTable.append
+
+    def stops(*args):
+        append(*args)
+        raise RuntimeError("stopped for the test")
+
+    folders = f"{scratch_dir}/landing", f"{scratch_dir}/history", f"{scratch_dir}/checkpoint"
+    monkeypatch.setattr(AppendedTable, "append", stops)
+    with pytest.raises(Exception, match="stopped for the test"):
+        payloads.payload_stream_latest(spark, *folders)
+    monkeypatch.undo()
+    assert [(r.player_id, r.total_points) for r in payloads.payload_stream_latest(spark, *folders).collect()] == [(3, 9)]
+    assert _parts(folders[1]) == 2
