@@ -7,6 +7,7 @@ lives in :mod:`pitchlake.plans` and friends.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def models(spark: SparkSession, source_dir: str, share_history: bool = False) ->
     return ModelSet(read_sources(spark, source_dir), share_history=share_history)
 
 
+def output_root(spark: SparkSession, source_dir: str) -> str:
+    """The folder for tables built from ``source_dir``; every source folder has one of its own."""
+    return f"{work_root(spark)}/tables-{hashlib.md5(source_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def stg_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fixtures in home / away terms."""
     return models(spark, source_dir)["stg_fixtures"]
@@ -134,7 +140,7 @@ def int_team_rolling_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def fct_ml_player_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table, written by full replacement and read back."""
     features = models(spark, source_dir, share_history=True)["fct_ml_player_features"]
-    return materialize_table(features, f"{work_root(spark)}/features/fct_ml_player_features")
+    return materialize_table(features, f"{output_root(spark, source_dir)}/features")
 
 
 # Data quality
@@ -215,6 +221,11 @@ def feature_range_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.feature_range_check({n: ms[n] for n in names})
 
 
+def unscheduled_fixtures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches without a gameweek."""
+    return reports.unscheduled_fixtures(models(spark, source_dir)["stg_fixtures"])
+
+
 def player_cost_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Players with a negative price."""
     return reports.player_cost_check(models(spark, source_dir)["stg_players"])
@@ -228,6 +239,12 @@ def gameweek_top_scorers(spark: SparkSession, source_dir: str, k: int = 10) -> D
     return analytics.gameweek_top_scorers(models(spark, source_dir)["fct_players_gameweek"], k)
 
 
+def position_form_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form per gameweek, position and price band."""
+    ms = models(spark, source_dir, share_history=True)
+    return analytics.position_form_report(ms["int_player_rolling_stats"], ms["stg_player_history"], ms.sources.players)
+
+
 def transfer_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transfer volume per gameweek and the most transferred-in player."""
     return analytics.transfer_trends(models(spark, source_dir)["stg_player_history"])
@@ -325,7 +342,7 @@ def transferred_player_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild every model from the raw tables and replace all stored outputs; returns the feature table."""
     sources = read_sources(spark, source_dir)
-    return build.full_rebuild(sources, f"{work_root(spark)}/warehouse")["fct_ml_player_features"]
+    return build.full_rebuild(sources, f"{output_root(spark, source_dir)}/warehouse")["fct_ml_player_features"]
 
 
 def typed_source_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlake.functions import indicator
+
 
 Order = Sequence[str | Column] | str | Column
 
@@ -53,8 +55,7 @@ def trailing_avg(value: Column | str, entity: Sequence[str] | str, order: Order,
 
 def trailing_rate(condition: Column, entity: Sequence[str] | str, order: Order, n: int) -> Column:
     """Share (0-1) of the previous ``n`` rows meeting ``condition``; NULL counts as 0."""
-    flag = F.when(condition, F.lit(1.0)).otherwise(F.lit(0.0))
-    return F.avg(flag).over(_spec(entity, order).rowsBetween(-n, -1))
+    return F.avg(indicator(condition)).over(_spec(entity, order).rowsBetween(-n, -1))
 
 
 def prior_count(condition: Column, entity: Sequence[str] | str, order: Order) -> Column:

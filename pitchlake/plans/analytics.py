@@ -281,3 +281,18 @@ def transferred_player_rows(stg_player_history: DataFrame, fixtures: DataFrame,
     out = joined.withColumn("played_for_team_id", pick_by_flag("was_home", "team_h", "team_a"))
     return out.where(F.col("played_for_team_id") != F.col("current_team_id")).select(
         "player_id", "gameweek_id", "fixture_id", "played_for_team_id", "current_team_id")
+
+
+def position_form_report(int_player_rolling_stats: DataFrame, stg_player_history: DataFrame, players: DataFrame) -> DataFrame:
+    """Form going into every finished gameweek by position and price band, to compare value picks.
+
+    A band is a whole unit of price (5.0 to 5.9 is 5); players without a price form
+    the NULL band. Means skip NULLs and are not rounded.
+    """
+    prices = stg_player_history.select("player_id", "gameweek_id", "value")
+    rows = int_player_rolling_stats.join(prices, ["player_id", "gameweek_id"]).join(players.select("player_id", "position_id"), "player_id")
+    three = F.col("three_week_players_roll_avg_points")
+    return rows.groupBy("gameweek_id", "position_id", F.floor("value").alias("price_band")).agg(
+        F.count(F.lit(1)).alias("players"), F.avg(three).alias("avg_three_week_points"),
+        F.avg("five_week_players_roll_avg_points").alias("avg_five_week_points"),
+        F.avg(F.when(F.col("value") > 0, three / F.col("value"))).alias("three_week_points_per_unit"))

@@ -15,10 +15,10 @@ from pitchlake import schemas
 def full_rebuild(sources: Sources, warehouse_dir: str, as_of: datetime | None = None) -> dict[str, DataFrame]:
     """Build all models in dependency order and replace their stored outputs.
 
-    Staging models are published as session views; the nine marts are
-    written as Parquet under ``<warehouse_dir>/<model>`` with overwrite, and
-    every later model reads the stored table back, so each model is
-    computed once and a rerun replaces rather than appends. The player
+    Staging models are published as session views; the nine marts
+    replace the tables ``<warehouse_dir>/<model>`` (read them with
+    :func:`pitchlake.sources.current_table`), and every later model reads the
+    stored table back, so each model is computed once. The player
     history view sits on a checkpoint, so the JSON is parsed once per build.
     One build time is stamped on every row.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pitchlake.functions import rank_difference
-from pitchlake.operators import join_left_composite, join_role_features, join_role_lookup
+from pitchlake.operators import extend_columns, join_left_composite, join_role_features, join_role_lookup
 from pitchlake.plans.marts import PLAYER_GAMEWEEK_COLUMNS
 
 FEATURE_COLUMNS = [
@@ -46,5 +46,5 @@ def fct_ml_player_features(fct_players_gameweek: DataFrame, int_player_rolling_s
         "team_id": {"team_position": "team_position"},
         "opponent_team_id": {"team_position": "opponent_team_position"},
     })
-    out = out.withColumn("team_position_difference", rank_difference("team_position", "opponent_team_position"))
+    out = extend_columns(out, {"team_position_difference": rank_difference("team_position", "opponent_team_position")})
     return out.select(*FEATURE_COLUMNS)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.functions import build_time, pick_by_flag, surrogate_key
+from pitchlake.functions import audit_timestamp, pick_by_flag, surrogate_key
 from pitchlake.operators import (
     group_sum,
     join_inner_composite,
@@ -100,11 +100,8 @@ def fct_players_gameweek(stg_player_history: DataFrame, dim_players: DataFrame,
     current team, not the one played for.
     """
     perf = join_inner_lookup(stg_player_history, dim_players, "player_id", ["web_name", "team_id"])
-    out = with_difficulty(perf, dim_teams).withColumns({
-        "player_gameweek_key": surrogate_key("player_id", "gameweek_id"),
-        "updated_at": build_time(as_of),
-    })
-    return out.select(*PLAYER_GAMEWEEK_COLUMNS)
+    keyed = with_difficulty(perf, dim_teams).withColumn("player_gameweek_key", surrogate_key("player_id", "gameweek_id"))
+    return audit_timestamp(keyed, as_of).select(*PLAYER_GAMEWEEK_COLUMNS)
 
 
 def fixture_sides(stg_fixtures: DataFrame) -> DataFrame:

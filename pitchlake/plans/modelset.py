@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.functions.scalar import datetime_now_utc
+from pitchlake.operators import join_inner_lookup
 from pitchlake.plans import features, marts, rolling, staging
 from pitchlake.session import work_root
 from pitchlake.sources import Sources
@@ -43,6 +44,7 @@ class ModelSet:
         self.as_of = as_of or datetime_now_utc()
         self.share_history = share_history
         self._built: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "stg_fixtures": lambda: staging.stg_fixtures(sources.fixtures),
             "stg_gameweeks": lambda: staging.stg_gameweeks(sources.gameweeks),
@@ -59,8 +61,7 @@ class ModelSet:
             "team_fixture_totals": lambda: marts.team_fixture_totals(self["stg_player_history"], self["stg_fixtures"]),
             "fct_team_fixtures": lambda: marts.fct_team_fixtures(
                 self["fixture_sides"], self["team_fixture_totals"], self["dim_teams"]),
-            "int_player_rolling_stats": lambda: rolling.int_player_rolling_stats(
-                self["fct_players_gameweek"], self["stg_gameweeks"]),
+            "int_player_rolling_stats": lambda: rolling.int_player_rolling_stats(self._played(), self["stg_gameweeks"]),
             "int_team_rolling_stats": lambda: rolling.int_team_rolling_stats(self["fct_team_fixtures"]),
             "fct_ml_player_features": lambda: features.fct_ml_player_features(
                 self["fct_players_gameweek"], self["int_player_rolling_stats"],
@@ -74,6 +75,12 @@ class ModelSet:
             history = history.checkpoint(eager=True)
         return history
 
+    def _played(self) -> DataFrame:
+        """Gameweeks of known players: the stored player facts, or the history without the facts' team attributes."""
+        if "fct_players_gameweek" in self._stored:
+            return self["fct_players_gameweek"]
+        return join_inner_lookup(self["stg_player_history"], self["dim_players"], "player_id", [])
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
             self._built[name] = self._builders[name]()
@@ -82,6 +89,7 @@ class ModelSet:
     def replace(self, name: str, df: DataFrame) -> None:
         """Use ``df`` (e.g. a stored table) as model ``name`` from now on."""
         self._built[name] = df
+        self._stored.add(name)
 
     def names(self) -> list[str]:
         return list(self._builders)

@@ -31,7 +31,7 @@ from pitchlake.plans import features, marts, rolling, staging
 from pitchlake.plans.incremental import payload_candidates
 from pitchlake.plans.modelset import ModelSet
 from pitchlake.session import work_root
-from pitchlake.sources import Sources, materialize_table, partitioned
+from pitchlake.sources import Sources, current_table, materialize_table, partitioned
 from pitchlake.sources.partitioned import BUCKET, bucket_count
 
 PLAYER_TABLES = ["stg_player_history", "fct_players_gameweek", "int_player_rolling_stats", "fct_ml_player_features"]
@@ -53,7 +53,7 @@ class BucketedWarehouse:
 
     def read(self, name: str) -> DataFrame:
         if name in STATIC_TABLES:
-            return self.spark.read.parquet(self.path(name))
+            return current_table(self.spark, self.path(name))
         return partitioned.read_table(self.spark, self.path(name))
 
     def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
@@ -144,7 +144,14 @@ def refresh(sources: Sources, warehouse: BucketedWarehouse, new_payloads: DataFr
     team_buckets = _buckets(teams_hit, "team_id", n)
     if team_buckets:
         in_teams = partitioned.bucket_of("team_id", n).isin(team_buckets)
-        totals = marts.team_fixture_totals(history_now, stg_fixtures).where(in_teams)
+        # Only matches with a changed row are summed again, from all their rows: unlike adding differences to
+        # stored sums, this gives the same result when a stopped run is repeated.
+        match = ["fixture_id", "gameweek_id"]
+        changed_matches = added.unionByName(removed).select(*match).distinct().checkpoint(eager=True)
+        kept_totals = partitioned.without_bucket(warehouse.read_buckets("team_fixture_totals", team_buckets)) \
+            .join(changed_matches, match, "left_anti")
+        totals = marts.team_fixture_totals(history_now.join(changed_matches, match, "left_semi"), stg_fixtures).where(in_teams)
+        totals = totals.unionByName(kept_totals)
         partitioned.replace_buckets(partitioned.with_bucket(totals, "team_id", n),
                                     warehouse.path("team_fixture_totals"), n, team_buckets)
         sides = marts.fixture_sides(stg_fixtures).where(in_teams)

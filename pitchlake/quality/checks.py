@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose column is NULL."""
-    return df.where(F.col(column).isNull())
+    return df.where(not_null_violation(column))
 
 
 def not_null_violation(column: str) -> Column:

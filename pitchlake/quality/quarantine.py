@@ -41,7 +41,9 @@ def payload_reason(data: str = "data") -> Column:
     is_object = F.json_object_keys(body).isNotNull()
     has_history = F.json_array_length(F.get_json_object(body, "$.history")).isNotNull()
     history = parse_history(body, failfast=False)
-    return (F.when(body.isNull(), F.lit("null_data"))
+    # Most bodies are usable, so they are parsed first and the other tests see what is left.
+    return (F.when(history.isNotNull() & ~_bad_element(history), F.lit(None).cast("string"))
+            .when(body.isNull(), F.lit("null_data"))
             .when(~is_object, F.lit("invalid_json"))
             .when(~has_history, F.lit("no_history"))
             .when(history.isNull() | _bad_element(history), F.lit("bad_value")))

@@ -2,13 +2,14 @@
 
 Row-level tests (not-null, accepted values, ranges, expressions) of one table
 become a single aggregate, i.e. one scan of the table however many rules it
-has. Key tests (unique, combinations, relationships) each need their own
-grouping or anti join. The pieces are unioned into one DataFrame with one
-row per test.
+has. Key tests (unique, combinations, relationships) of all tables share one
+grouping by rule and key. The pieces are unioned into one DataFrame with one row
+per test.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -17,9 +18,6 @@ from pyspark.sql import functions as F
 
 from pitchlake.quality.checks import (
     accepted_values_violation,
-    check_relationships,
-    check_unique,
-    check_unique_combination,
     expression_violation,
     not_null_violation,
     range_violation,
@@ -46,16 +44,6 @@ def _failure_count(rule: Rule) -> Column:
     raise ValueError(rule.kind)
 
 
-def _labelled(df: DataFrame, index: int, rule: Rule) -> DataFrame:
-    return df.select(
-        F.lit(index).alias("test_id"),
-        F.lit(rule.table).alias("table_name"),
-        F.lit(rule.kind).alias("test_type"),
-        F.lit(rule.column_label).alias("column_name"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
-
-
 def _row_rules(df: DataFrame, indexed: Sequence[tuple[int, Rule]]) -> DataFrame:
     """All row-level rules of one table in one aggregate, unpivoted to one row each."""
     table = indexed[0][1].table
@@ -68,18 +56,32 @@ def _row_rules(df: DataFrame, indexed: Sequence[tuple[int, Rule]]) -> DataFrame:
         "test_id", F.lit(table).alias("table_name"), "test_type", "column_name", "failures")
 
 
-def _key_rule(tables: Mapping[str, DataFrame], index: int, rule: Rule) -> DataFrame:
-    df = tables[rule.table]
-    if rule.kind == "unique":
-        failing = check_unique(df, rule.columns[0])
-    elif rule.kind == "unique_combination":
-        failing = check_unique_combination(df, rule.columns)
-    elif rule.kind == "relationships":
-        failing = check_relationships(df.select(rule.columns[0]), rule.columns[0],
-                                      tables[rule.args["parent"]], rule.args["field"])
-    else:
-        raise ValueError(rule.kind)
-    return _labelled(failing.agg(F.count(F.lit(1)).alias("failures")), index, rule)
+def _key_of(rule: Rule) -> Column:
+    """The key a rule counts, as text; NULLs only compare equal in combinations."""
+    if rule.kind == "unique_combination":
+        return F.to_json(F.struct(*rule.columns), {"ignoreNullFields": "false"})
+    return F.col(rule.columns[0]).cast("string")
+
+
+def _key_rules(tables: Mapping[str, DataFrame], indexed: Sequence[tuple[int, Rule]]) -> DataFrame:
+    """All key rules of all tables in one grouping: test_id and failures of each rule that any row concerns.
+
+    Every table is read once and gives one row per rule that looks at it, as the
+    table tested or as the parent of a relationship.
+    """
+    uses = defaultdict(list)
+    for i, rule in indexed:
+        uses[rule.table].append((i, _key_of(rule), False))
+        if rule.kind == "relationships":
+            uses[rule.args["parent"]].append((i, F.col(rule.args["field"]).cast("string"), True))
+    rows = [tables[table].select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("test_id"), key.alias("key"), F.lit(parent).alias("parent")) for i, key, parent in found])))
+        for table, found in uses.items()]
+    keys = reduce(DataFrame.unionByName, rows).where("key is not null").groupBy("test_id", "key").agg(
+        F.count_if(~F.col("parent")).alias("rows"), F.bool_or("parent").alias("known"))
+    orphans = F.col("test_id").isin([i for i, rule in indexed if rule.kind == "relationships"])
+    failing = F.when(orphans, F.when(F.col("known"), 0).otherwise(F.col("rows"))).otherwise((F.col("rows") > 1).cast("long"))
+    return keys.groupBy("test_id").agg(F.sum(failing).alias("failures"))
 
 
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
@@ -94,7 +96,12 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = ALL_
         row_rules = [(i, r) for i, r in indexed if r.table == table and r.kind in ROW_KINDS]
         if row_rules:
             parts.append(_row_rules(tables[table], row_rules))
-    parts += [_key_rule(tables, i, r) for i, r in indexed if r.kind not in ROW_KINDS]
+    key_rules = [(i, r) for i, r in indexed if r.kind not in ROW_KINDS]
+    if key_rules:
+        named = F.broadcast(tables[key_rules[0][1].table].sparkSession.createDataFrame(
+            [(i, r.table, r.kind, r.column_label) for i, r in key_rules], "test_id int, table_name string, test_type string, column_name string"))
+        counted = _key_rules(tables, key_rules)
+        parts.append(named.join(counted, "test_id", "left").withColumn("failures", F.coalesce("failures", F.lit(0).cast("bigint"))))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail")).select(
         *REPORT_COLUMNS)

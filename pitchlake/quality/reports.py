@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from pitchlake.plans.marts import POSITIONS
 from pitchlake.quality.checks import (
+    check_accepted_range,
     check_accepted_values,
+    check_expression,
+    check_not_null,
+    check_relationships,
     check_unique,
     check_unique_combination,
     source_freshness,
@@ -82,9 +86,7 @@ def player_reference_orphans(players: DataFrame, teams: DataFrame, positions: li
     known_positions = positions or [pid for pid, _ in POSITIONS]
     bad_position = players.where(F.col("position_id").isNotNull() & ~F.col("position_id").isin(known_positions)) \
         .select("player_id", F.lit("position_id").alias("column_name"), F.col("position_id").alias("value"))
-    team_keys = teams.select(F.col("team_id").alias("_team")).where(F.col("_team").isNotNull()).distinct()
-    bad_team = players.where(F.col("team_id").isNotNull()) \
-        .join(team_keys, F.col("team_id") == F.col("_team"), "left_anti") \
+    bad_team = check_relationships(players, "team_id", teams, "team_id") \
         .select("player_id", F.lit("team_id").alias("column_name"), F.col("team_id").alias("value"))
     return bad_position.unionByName(bad_team)
 
@@ -94,18 +96,18 @@ def fixture_team_orphans(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
     sides = fixtures.select("fixture_id", F.inline(F.array(
         F.struct(F.lit("home").alias("side"), F.col("team_h").alias("team_id")),
         F.struct(F.lit("away").alias("side"), F.col("team_a").alias("team_id")))))
-    team_keys = teams.select(F.col("team_id").alias("_team")).where(F.col("_team").isNotNull()).distinct()
-    return (sides.where(F.col("team_id").isNotNull())
-            .join(team_keys, F.col("team_id") == F.col("_team"), "left_anti")
-            .select("fixture_id", "side", "team_id"))
+    return check_relationships(sides, "team_id", teams, "team_id").select("fixture_id", "side", "team_id")
 
 
 def history_gameweek_orphans(stg_player_history: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """Gameweeks found in player history but missing from the calendar, with row counts."""
-    calendar = gameweeks.select("gameweek_id").where(F.col("gameweek_id").isNotNull()).distinct()
-    return (stg_player_history.where(F.col("gameweek_id").isNotNull())
-            .join(calendar, "gameweek_id", "left_anti")
-            .groupBy("gameweek_id").agg(F.count(F.lit(1)).alias("rows")))
+    return check_relationships(stg_player_history, "gameweek_id", gameweeks, "gameweek_id") \
+        .groupBy("gameweek_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def unscheduled_fixtures(stg_fixtures: DataFrame) -> DataFrame:
+    """Matches without a gameweek: postponed, and not yet given a new date."""
+    return check_not_null(stg_fixtures, "gameweek_id").select("fixture_id", "home_team_id", "away_team_id", "kickoff_at", "is_finished")
 
 
 # Inclusive bounds checked on the rolling and feature tables.
@@ -123,16 +125,15 @@ def feature_range_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Out-of-range values per rule with the number of rows holding them."""
     parts = []
     for table, col, lo, hi in FEATURE_RANGES:
-        c = F.col(col)
-        parts.append(tables[table].where(c.isNotNull() & ((c < lo) | (c > hi)))
-                     .groupBy(c.cast("bigint").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(check_accepted_range(tables[table], col, lo, hi)
+                     .groupBy(F.col(col).cast("bigint").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "value", "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
 def player_cost_check(stg_players: DataFrame) -> DataFrame:
     """Players with a negative price (in units)."""
-    return stg_players.where(F.col("now_cost") < 0).select("player_id", "now_cost")
+    return check_expression(stg_players, "now_cost >= 0").select("player_id", "now_cost")
 
 
 def source_freshness_report(sources: Sources, as_of: datetime, fixtures_loaded_at: DataFrame | None = None) -> DataFrame:

@@ -7,10 +7,11 @@ from pitchlake.sources.tables import (
     read_sources,
     source_scan,
 )
-from pitchlake.sources.sinks import materialize_table, materialize_view
+from pitchlake.sources.sinks import current_table, materialize_table, materialize_view
 
 __all__ = [
     "Sources",
+    "current_table",
     "inline_table",
     "materialize_table",
     "materialize_view",

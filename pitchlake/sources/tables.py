@@ -36,16 +36,20 @@ def source_scan(spark: SparkSession, name: str, location: str, validate: bool =
 
     The result has exactly the declared columns, in declared order and types.
     By default the declared schema is handed to the reader, which matches
-    column names regardless of case and needs no schema-inference pass.
+    column names regardless of case and needs no schema-inference pass. Only
+    payloads are looked at first, as their bodies may be stored as VARIANT; such
+    bodies are read as JSON text.
     With ``validate`` the stored schema is inferred first: a missing column
     fails at once and every column is cast (ANSI) to its declared type, so a
     value that cannot be cast fails the read. Either way column pruning and
     filters reach the Parquet reader.
     """
     schema = schemas.SOURCES[name]
-    if not validate:
+    if not validate and name != "raw_element_summary":
         return spark.read.schema(schema).parquet(location)
     df = spark.read.parquet(location)
+    if not validate and not any(isinstance(f.dataType, T.VariantType) for f in df.schema):
+        return spark.read.schema(schema).parquet(location)
     return df.select(*_typed_columns(df, schema, name))
 
 

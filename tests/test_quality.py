@@ -58,6 +58,20 @@ def test_injected_violations_are_flagged(spark, clean):
     assert not (increased & untouched)
 
 
+def test_key_rules_equal_their_own_checks(spark):
+    """One grouping for all keys gives what each check gives by itself."""
+    sources = jobs.read_sources(spark, data_dir("odd"))
+    ms = ModelSet(sources, share_history=True)
+    tables = dict(sources.items()) | {name: ms[name] for name in MODEL_ORDER}
+    rules = [r for r in ALL_RULES if r.kind not in report.ROW_KINDS]
+    single = {"unique": lambda r: checks.check_unique(tables[r.table], r.columns[0]),
+              "unique_combination": lambda r: checks.check_unique_combination(tables[r.table], r.columns),
+              "relationships": lambda r: checks.check_relationships(tables[r.table], r.columns[0], tables[r.args["parent"]], r.args["field"])}
+    got = {r.test_id: r.failures for r in report.quality_report(tables, rules).collect()}
+    assert got == {i: single[r.kind](r).count() for i, r in enumerate(rules, 1)}
+    assert len(set(got.values())) > 2
+
+
 def test_generic_checks_on_small_rows(spark):
     # Made-up rows with NULLs, repeats and out-of-range values.
     df = spark.createDataFrame([(1, "a", 5), (1, "b", None), (None, "x", 40), (2, None, -1)],

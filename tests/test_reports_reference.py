@@ -16,6 +16,7 @@ CHECKED = [
     "fixture_score_reconciliation", "results_table", "schedule_anomalies", "upcoming_fixture_difficulty",
     "player_price_changes", "payload_duplicates_report", "payload_corrections", "player_gameweek_gaps",
     "transferred_player_rows", "payload_scan", "player_positions", "staging_view",
+    "position_form_report", "unscheduled_fixtures",
 ]
 
 
