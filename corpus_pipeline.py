@@ -6,11 +6,13 @@ the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm.cleaning import judge_documents
-from pitchlake.llm.identity import equal_documents
+from pitchlake.llm.identity import WHITE_SPACE, equal_documents
 from pitchlake.llm.overlap import linked_documents
 from pitchlake.llm.packing import packed_files
 from pitchlake.llm.pseudonyms import KEY_CONF, pseudonymised
@@ -24,16 +26,40 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return docs.join(equal_documents(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of equal texts.
+
+    Rows that share a doc_id, or have none, are decided by their text: each text stays once.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    decided = stored(equal_documents(named), "equal-texts")
+    dropped, shared = decided.where("NOT kept"), _shared_ids(decided)
+    alone = named.join(dropped.select("doc_id").unionByName(shared), "doc_id", "left_anti")
+
+    def with_digest(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("__sha", F.sha2(F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, ""), 256))
+
+    rest = with_digest(named.join(shared, "doc_id", "left_semi")).join(
+        dropped.select("doc_id", F.col("text_sha256").alias("__sha")), ["doc_id", "__sha"], "left_anti").dropDuplicates(["doc_id", "__sha"])
+    nameless = with_digest(docs.where("doc_id IS NULL")).join(
+        decided.select(F.col("text_sha256").alias("__sha")), "__sha", "left_anti").dropDuplicates(["__sha"])
+    return reduce(DataFrame.unionByName, [rows.select(*docs.columns) for rows in (alone, rest, nameless)])
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest doc_id of each group whose shingles overlap."""
-    others = linked_documents(docs).where("doc_id != component_id").select("doc_id")
+    """Keep the document of smallest doc_id of each group whose shingles overlap.
+
+    Rows that share a doc_id, or have none, all stay: links are known by doc_id, and no text may be lost.
+    """
+    linked = stored(linked_documents(docs.where("doc_id IS NOT NULL")), "linked-texts")
+    others = linked.where("doc_id != component_id").select("doc_id").join(_shared_ids(linked), "doc_id", "left_anti")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
+def _shared_ids(rows: DataFrame) -> DataFrame:
+    """The doc_ids that several rows have."""
+    return rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+
+
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms."""
     hidden = pseudonymised(docs, spark.conf.get(KEY_CONF, "pitchlake")).withColumnRenamed("text", "__text")
