@@ -1,13 +1,11 @@
 """Byte-level BPE encoding and decoding with SQL functions.
 
-Texts are split into pieces, and each distinct piece is encoded once: its bytes
-are merged pair by pair, lowest rank first, by folding over an array with the
-ranks in a literal map. Bytes are held as characters of the same number
-(ISO-8859-1), so ranks can be looked up and pieces joined as strings.
-
-Documents are dealt into parts of bounded text size. A part asks for each of its
-distinct pieces once, whatever the number of its documents that have it, and puts
-the ids of its documents together from the answers.
+Documents stay in their partitions. Neighbouring ones are taken together as a
+block of bounded text size: the block's texts are split into pieces, and each
+distinct piece that is no token as it stands is encoded once, by folding over the
+array of its bytes. Every step of the fold merges the leftmost pair of lowest rank
+and looks up only the two pairs beside it, in a literal map of ranks. The ids
+of the block's documents are then put together from those of their pieces.
 """
 
 from __future__ import annotations
@@ -15,8 +13,9 @@ from __future__ import annotations
 import base64
 import json
 import os
-import struct
-import zlib
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
@@ -27,101 +26,138 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.encoder import WIDE_SPACE
 from pitchlake.llm.lets import let
-from pitchlake.llm.storage import text_volume
+from pitchlake.llm.words import text_bytes
 
 # How the vocabulary's texts are split before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PART_BYTES = 16 << 20
-# A piece that very many parts ask for is answered once for each this many of them.
-_ANSWERED_PARTS = 1 << 16
-_BUCKETS = 1 << 16
+BLOCK_BYTES = 8 << 20
+_SLOTS = 131_071
 _UNRANKED = 1 << 30
 
 
 def read_ranks(path: str | None = None) -> list[str]:
-    """Byte sequences by rank, from a file of base64 tokens and ranks (by default in the folder TOKENIZER_DIR names)."""
+    """Byte sequences by rank, from a file of base64 tokens and ranks (by default in the folder TOKENIZER_DIR names).
+
+    Bytes are held as characters of the same number (ISO-8859-1).
+    """
     lines = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_text().split("\n")
     ranked = {int(rank): base64.b64decode(token).decode("latin-1") for token, rank in (x.split() for x in lines if x)}
     return [ranked[i] for i in range(len(ranked))]
 
 
-def rank_map(tokens: list[str]) -> Column:
-    """The ranks as a literal: small maps in an array indexed by checksum, so that a lookup reads one of them."""
-    buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
-    for rank, token in enumerate(tokens):
-        buckets[zlib.crc32(token.encode()) % _BUCKETS][token] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>", {"maxStringLen": str(2**31 - 1)})
+def pair_ranks(tokens: list[str]) -> str:
+    """JSON of a map from pairs of neighbouring tokens to the token that they merge into.
 
+    It is cut into short arrays of keys and ids by the remainder of the keys, so that a lookup reads one of them.
+    """
+    rank = {token: i for i, token in enumerate(tokens)}
+    keys, ids = ([[] for _ in range(_SLOTS)] for _ in range(2))
+    for i, token in enumerate(tokens):
+        for cut in range(1, len(token)):
+            left, right = rank.get(token[:cut]), rank.get(token[cut:])
+            if left is not None and right is not None:
+                key = left * (len(tokens) + 1) + right
+                keys[key % _SLOTS].append(key)
+                ids[key % _SLOTS].append(i)
+    return json.dumps({"keys": keys, "ids": ids}, separators=(",", ":"))
 
-def _rank(ranks: Column, token: Column) -> Column:
-    slot = (F.crc32(token.cast("binary")) % _BUCKETS).cast("int")
-    return F.coalesce(F.try_element_at(F.get(ranks, slot), token), F.lit(_UNRANKED))
 
+def all_encoded(pieces: Column, tokens: list[str]) -> Column:
+    """Token ids of many pieces of text, each given as the array of the ids of its bytes."""
+    # Read once per row: a constant of the plan this large would be compared by every rule of the optimizer.
+    literal = F.when(pieces.isNotNull(), F.lit(pair_ranks(tokens)))
+    ranks = F.from_json(literal, "keys array<array<bigint>>, ids array<array<int>>", {"maxStringLen": str(2**31 - 1)})
+    return let(ranks, lambda r: F.transform(pieces, lambda piece: _encoded(piece, r, len(tokens))))
 
-def encoded(piece: Column, ranks: Column) -> Column:
-    """Token ids of one piece of text."""
-    def merged(parts: Column, _: Column) -> Column:
-        pairs = F.slice(parts, 1, F.size(parts) - 1)
-        # Rank and place in one number: the smallest is the leftmost pair of lowest rank.
-        best = F.array_min(F.transform(pairs, lambda x, i: _rank(ranks, F.concat(x, F.get(parts, i + 1))).cast("long") * (1 << 31) + i))
 
-        def joined(b: Column) -> Column:
-            at = (b % (1 << 31)).cast("int")
-            return F.when(b.isNull() | (b >= _UNRANKED << 31), parts).otherwise(F.concat(
-                F.slice(parts, F.lit(1), at), F.array(F.concat(F.get(parts, at), F.get(parts, at + 1))),
-                F.slice(parts, at + 3, F.size(parts))))
+def _encoded(piece: Column, pair_map: Column, edge: int) -> Column:
+    """Token ids of one piece; ``edge`` is an id that merges with nothing, put around it so that every pair has two neighbours."""
+    def rank(left: Column, right: Column) -> Column:
+        def found(key: Column) -> Column:
+            slot = (key % _SLOTS).cast("int")
+            at = F.array_position(F.get(pair_map["keys"], slot), key) - 1
+            return F.coalesce(F.get(F.get(pair_map["ids"], slot), at.cast("int")), F.lit(_UNRANKED))
 
-        return F.when(F.size(parts) < 2, parts).otherwise(let(best, joined))
+        return let(left.cast("long") * (edge + 1) + right, found)
 
-    def whole(text: Column) -> Column:
-        fold = F.aggregate(F.sequence(F.lit(1), F.length(text)), F.split(text, ""), merged)
-        return let(_rank(ranks, text), lambda r: F.when(r < _UNRANKED, F.array(r)).otherwise(
-            F.transform(fold, lambda t: _rank(ranks, t))))
+    def merged(state: Column, _: Column) -> Column:
+        ids, ranks = state["ids"], state["ranks"]
 
-    return let(F.decode(F.encode(piece, "UTF-8"), "ISO-8859-1"), whole)
+        def at(best: Column, p: Column) -> Column:
+            return F.struct(
+                F.concat(F.slice(ids, F.lit(1), p - 1), F.array(best), F.slice(ids, p + 2, F.size(ids))).alias("ids"),
+                F.concat(F.slice(ranks, F.lit(1), p - 2), F.array(rank(F.get(ids, p - 2), best), rank(best, F.get(ids, p + 1))),
+                         F.slice(ranks, p + 2, F.size(ranks))).alias("ranks"))
 
+        return let(F.array_min(ranks), lambda best: F.when(best == _UNRANKED, state).otherwise(
+            let(F.array_position(ranks, best).cast("int"), lambda p: at(best, p))))
 
-def encode_documents(docs: DataFrame, ranks_file: str | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
-    """doc_id and token ids of every document; null and empty texts have none, repeated rows are encoded each."""
-    tokens = read_ranks(ranks_file)
-    parts = 1 + text_volume(docs) // part_bytes
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"), "doc_id", "text")
-
-    def ask(part: pa.Table) -> pa.Table:
-        split, known = regex.compile(PIECES).findall, _known_pieces(tokens)
-        words = set()
-        for text in part["text"]:
-            words.update(_spaced_words(text.as_py()))
-        asked = sorted({piece for word in words for piece in split(word) if piece not in known})
-        return pa.table({"part": pa.array([part["part"][0].as_py()] * len(asked), pa.int64()), "piece": pa.array(asked, pa.string())})
-
-    def answer(part: pa.Table, answers: pa.Table) -> pa.Table:
-        ids = _known_pieces(tokens)
-        ids.update(zip(answers["piece"].to_pylist(), map(_little_endian, answers["ids"].to_pylist()), strict=True))
-        words = _WordIds(ids)
-        texts = [b"".join(map(words.__getitem__, _spaced_words(text.as_py()))) for text in part["text"]]
-        offsets = np.cumsum([0] + [len(x) // 4 for x in texts]).astype(np.int32)
-        return pa.table({"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(
-            pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), "<i4")))})
-
-    asked = dealt.groupBy("part").applyInArrow(ask, "part long, piece string")
-    lexicon = asked.groupBy("piece", F.floor(F.col("part") / _ANSWERED_PARTS)).agg(F.collect_list("part").alias("parts")) \
-        .select("parts", "piece", encoded(F.col("piece"), rank_map(tokens)).alias("ids"))
-    answers = lexicon.select(F.explode("parts").alias("part"), "piece", "ids")
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(answer, f"doc_id {doc_id}, ids array<int>")
+    def fold(ids: Column) -> Column:
+        pairs = F.transform(F.slice(ids, F.lit(1), F.size(ids) - 1), lambda x, i: rank(x, F.get(ids, i + 1)))
+        return F.aggregate(piece, F.struct(ids.alias("ids"), pairs.alias("ranks")), merged,
+                           lambda state: F.slice(state["ids"], F.lit(2), F.size(state["ids"]) - 2))
 
+    return let(F.concat(F.array(F.lit(edge)), piece, F.array(F.lit(edge))), fold)
 
-class _WordIds(dict):
-    """Little-endian ids of words, put together from those of their pieces when first asked for."""
 
-    def __init__(self, pieces: dict[str, bytes]):
-        super().__init__()
-        self.pieces, self.split = pieces, regex.compile(PIECES).findall
+def encode_documents(docs: DataFrame, ranks_file: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """doc_id and token ids of every document; null and empty texts have none, repeated rows are encoded each."""
+    tokens = read_ranks(ranks_file)
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = b"".join(map(self.pieces.__getitem__, self.split(word)))
-        return self[word]
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find, known = regex.compile(PIECES).findall, _known_pieces(tokens)
+        byte_ids = np.array([tokens.index(chr(b)) for b in range(256)], np.int32)
+        for batch in batches:
+            for block in _blocks(batch, block_bytes):
+                word_number = defaultdict(count().__next__)
+                piece_number = defaultdict(count(len(tokens)).__next__, known)
+                words = [np.fromiter(map(word_number.__getitem__, _spaced_words(t.as_py())), np.int32) for t in block["text"]]
+                pieces = [[piece_number[p] for p in find(word)] for word in word_number]
+                letters, ends = text_bytes(pa.array(islice(piece_number, len(known), None), pa.string()))
+                row = {"doc_id": block["doc_id"], "words": _lists(words), "pieces": _lists(pieces),
+                       "letters": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(byte_ids[letters]))}
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in row.values()], list(row))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                ids, words, pieces, merged = (batch[c][i].values for c in ("doc_id", "words", "pieces", "merged"))
+                whole = pa.ListArray.from_arrays(pa.array(np.arange(len(tokens) + 1, dtype=np.int32)), pa.array(np.arange(len(tokens), dtype=np.int32)))
+                yield pa.RecordBatch.from_arrays([ids, _put_together(words, _put_together(pieces, pa.concat_arrays([whole, merged.cast(whole.type)])))],
+                                                 ["doc_id", "ids"])
+
+    lists = "array<array<int>>"
+    return docs.select("doc_id", "text") \
+        .mapInArrow(split, f"doc_id array<{doc_id}>, words {lists}, pieces {lists}, letters {lists}") \
+        .select("doc_id", "words", "pieces", all_encoded(F.col("letters"), tokens).alias("merged")) \
+        .mapInArrow(join, f"doc_id {doc_id}, ids array<int>")
+
+
+def _blocks(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows with texts of about ``limit`` bytes together; a longer text is a block of its own rows."""
+    ends = text_bytes(batch["text"])[1]
+    begin = 0
+    while begin < len(batch):
+        end = max(begin + 1, int(np.searchsorted(ends, ends[begin] + limit, side="right")) - 1)
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
+def _lists(rows: list) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]) if isinstance(rows[0], np.ndarray)
+                                                             else np.fromiter((x for row in rows for x in row), np.int32, ends[-1])))
+
+
+def _put_together(numbers: pa.ListArray, parts: pa.ListArray) -> pa.ListArray:
+    """Each list of numbers replaced by the parts of these numbers, end to end."""
+    length, first = parts.value_lengths().to_numpy(), parts.offsets.to_numpy()
+    chosen = numbers.flatten().to_numpy()
+    ends = np.concatenate([[0], np.cumsum(length[chosen])]).astype(np.int32)
+    at = np.arange(ends[-1], dtype=np.int32) + np.repeat(first[chosen] - ends[:-1], length[chosen])
+    offsets = numbers.offsets.to_numpy()
+    return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]]), pa.array(parts.values.to_numpy()[at]))
 
 
 def _spaced_words(text: str | None) -> list[str]:
@@ -132,15 +168,11 @@ def _spaced_words(text: str | None) -> list[str]:
     return [first, *[" " + word for word in later]]
 
 
-def _little_endian(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}i", *ids)
-
-
-def _known_pieces(tokens: list[str]) -> dict[str, bytes]:
+def _known_pieces(tokens: list[str]) -> dict[str, int]:
     """Pieces that are tokens as they stand, with their ids."""
     texts = ((rank, t.encode("latin-1").decode(errors="ignore")) for rank, t in enumerate(tokens))
     # A token that ends within a character is no text of its own.
-    return {text: _little_endian([rank]) for rank, text in texts if text.encode().decode("latin-1") == tokens[rank]}
+    return {text: rank for rank, text in texts if text.encode().decode("latin-1") == tokens[rank]}
 
 
 def decoded(ids: Column, tokens: list[str]) -> Column:

@@ -17,7 +17,7 @@ def test_ids_and_round_trip(spark):
     library = tiktoken.Encoding("check", pat_str=PIECES, special_tokens={},
                                 mergeable_ranks={t.encode("latin-1"): i for i, t in enumerate(tokens)})
     docs = spark.createDataFrame([*enumerate(TEXTS), (2, TEXTS[2])], "doc_id long, text string").withColumn("place", F.lit("x"))
-    rows = encode_documents(docs, part_bytes=100).select("*", decoded(F.col("ids"), tokens).alias("bytes")).collect()
+    rows = encode_documents(docs, block_bytes=100).select("*", decoded(F.col("ids"), tokens).alias("bytes")).collect()
     assert len(rows) == len(TEXTS) + 1
     for row in rows:
         text = TEXTS[row.doc_id] or ""
