@@ -3,9 +3,9 @@
 Documents stay in their partitions. Neighbouring ones are taken together as a
 block of bounded text size: the block's texts are split into pieces, and each
 distinct piece that is no token as it stands is encoded once, by folding over the
-array of its bytes. Every step of the fold merges the leftmost pair of lowest rank
-and looks up only the two pairs beside it, in a literal map of ranks. The ids
-of the block's documents are then put together from those of their pieces.
+array of its bytes. Every step of the fold finds the neighbours of lowest rank in
+a literal map and merges them wherever they occur in the piece. The ids of the
+block's documents are then put together from those of their pieces.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +33,6 @@ from pitchlake.llm.words import text_bytes
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 << 20
 _SLOTS = 131_071
-_UNRANKED = 1 << 30
 
 
 def read_ranks(path: str | None = None) -> list[str]:
@@ -45,59 +45,46 @@ def read_ranks(path: str | None = None) -> list[str]:
     return [ranked[i] for i in range(len(ranked))]
 
 
-def pair_ranks(tokens: list[str]) -> str:
-    """JSON of a map from pairs of neighbouring tokens to the token that they merge into.
+def pair_map(tokens: list[str]) -> str:
+    """JSON of a map from pairs of neighbouring tokens to the token that they merge into, followed by the pair.
 
-    It is cut into short arrays of keys and ids by the remainder of the keys, so that a lookup reads one of them.
+    Each token is one character. The map is cut into small ones by a checksum of the pair, so that a lookup reads one of them.
     """
     rank = {token: i for i, token in enumerate(tokens)}
-    keys, ids = ([[] for _ in range(_SLOTS)] for _ in range(2))
+    slots: list[dict[str, str]] = [{} for _ in range(_SLOTS)]
     for i, token in enumerate(tokens):
         for cut in range(1, len(token)):
             left, right = rank.get(token[:cut]), rank.get(token[cut:])
             if left is not None and right is not None:
-                key = left * (len(tokens) + 1) + right
-                keys[key % _SLOTS].append(key)
-                ids[key % _SLOTS].append(i)
-    return json.dumps({"keys": keys, "ids": ids}, separators=(",", ":"))
+                pair = chr(left + 1) + chr(right + 1)
+                slots[zlib.crc32(pair.encode()) % _SLOTS][pair] = chr(i + 1) + pair
+    return json.dumps(slots, ensure_ascii=False, separators=(",", ":"))
 
 
 def all_encoded(pieces: Column, tokens: list[str]) -> Column:
-    """Token ids of many pieces of text, each given as the array of the ids of its bytes."""
+    """Many pieces of text as strings of tokens, given as strings of the tokens of their bytes (character i + 1 is token i)."""
     # Read once per row: a constant of the plan this large would be compared by every rule of the optimizer.
-    literal = F.when(pieces.isNotNull(), F.lit(pair_ranks(tokens)))
-    ranks = F.from_json(literal, "keys array<array<bigint>>, ids array<array<int>>", {"maxStringLen": str(2**31 - 1)})
-    return let(ranks, lambda r: F.transform(pieces, lambda piece: _encoded(piece, r, len(tokens))))
+    literal = F.when(pieces.isNotNull(), F.lit(pair_map(tokens)))
+    merges = F.from_json(literal, "array<map<string,string>>", {"maxStringLen": str(2**31 - 1)})
+    return let(merges, lambda m: F.transform(pieces, lambda piece: _encoded(piece, m)))
 
 
-def _encoded(piece: Column, pair_map: Column, edge: int) -> Column:
-    """Token ids of one piece; ``edge`` is an id that merges with nothing, put around it so that every pair has two neighbours."""
-    def rank(left: Column, right: Column) -> Column:
-        def found(key: Column) -> Column:
-            slot = (key % _SLOTS).cast("int")
-            at = F.array_position(F.get(pair_map["keys"], slot), key) - 1
-            return F.coalesce(F.get(F.get(pair_map["ids"], slot), at.cast("int")), F.lit(_UNRANKED))
-
-        return let(left.cast("long") * (edge + 1) + right, found)
+def _encoded(piece: Column, merges: Column) -> Column:
+    def merge(left: Column, right: Column) -> Column:
+        pair = F.concat(left, right)
+        return F.try_element_at(F.get(merges, (F.crc32(pair.cast("binary")) % _SLOTS).cast("int")), pair)
 
     def merged(state: Column, _: Column) -> Column:
-        ids, ranks = state["ids"], state["ranks"]
-
-        def at(best: Column, p: Column) -> Column:
-            return F.struct(
-                F.concat(F.slice(ids, F.lit(1), p - 1), F.array(best), F.slice(ids, p + 2, F.size(ids))).alias("ids"),
-                F.concat(F.slice(ranks, F.lit(1), p - 2), F.array(rank(F.get(ids, p - 2), best), rank(best, F.get(ids, p + 1))),
-                         F.slice(ranks, p + 2, F.size(ranks))).alias("ranks"))
+        def lowest(parts: Column) -> Column:
+            return F.array_min(F.transform(F.slice(parts, 2, F.size(parts)), lambda right, i: merge(F.get(parts, i), right)))
 
-        return let(F.array_min(ranks), lambda best: F.when(best == _UNRANKED, state).otherwise(
-            let(F.array_position(ranks, best).cast("int"), lambda p: at(best, p))))
+        def applied(best: Column) -> Column:
+            text = F.when(best.isNull(), state["text"]).otherwise(F.replace(state["text"], F.substring(best, 2, 2), F.substring(best, 1, 1)))
+            return F.struct(text.alias("text"), best.isNull().alias("done"))
 
-    def fold(ids: Column) -> Column:
-        pairs = F.transform(F.slice(ids, F.lit(1), F.size(ids) - 1), lambda x, i: rank(x, F.get(ids, i + 1)))
-        return F.aggregate(piece, F.struct(ids.alias("ids"), pairs.alias("ranks")), merged,
-                           lambda state: F.slice(state["ids"], F.lit(2), F.size(state["ids"]) - 2))
+        return F.when(state["done"], state).otherwise(let(let(F.split(state["text"], ""), lowest), applied))
 
-    return let(F.concat(F.array(F.lit(edge)), piece, F.array(F.lit(edge))), fold)
+    return F.aggregate(F.split(piece, ""), F.struct(piece.alias("text"), F.lit(False).alias("done")), merged, lambda state: state["text"])
 
 
 def encode_documents(docs: DataFrame, ranks_file: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -107,7 +94,7 @@ def encode_documents(docs: DataFrame, ranks_file: str | None = None, block_bytes
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, known = regex.compile(PIECES).findall, _known_pieces(tokens)
-        byte_ids = np.array([tokens.index(chr(b)) for b in range(256)], np.int32)
+        byte_names = [chr(tokens.index(chr(b)) + 1) for b in range(256)]
         for batch in batches:
             for block in _blocks(batch, block_bytes):
                 word_number = defaultdict(count().__next__)
@@ -115,21 +102,23 @@ def encode_documents(docs: DataFrame, ranks_file: str | None = None, block_bytes
                 words = [np.fromiter(map(word_number.__getitem__, _spaced_words(t.as_py())), np.int32) for t in block["text"]]
                 pieces = [[piece_number[p] for p in find(word)] for word in word_number]
                 letters, ends = text_bytes(pa.array(islice(piece_number, len(known), None), pa.string()))
+                spelled = "".join(map(byte_names.__getitem__, letters.tobytes()))
                 row = {"doc_id": block["doc_id"], "words": _lists(words), "pieces": _lists(pieces),
-                       "letters": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(byte_ids[letters]))}
+                       "letters": pa.array([spelled[a:b] for a, b in pairwise(ends.tolist())], pa.string())}
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in row.values()], list(row))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 ids, words, pieces, merged = (batch[c][i].values for c in ("doc_id", "words", "pieces", "merged"))
+                merged = _lists([np.frombuffer(text.encode("utf-32-le"), "<i4") - 1 for text in merged.to_pylist()])
                 whole = pa.ListArray.from_arrays(pa.array(np.arange(len(tokens) + 1, dtype=np.int32)), pa.array(np.arange(len(tokens), dtype=np.int32)))
-                yield pa.RecordBatch.from_arrays([ids, _put_together(words, _put_together(pieces, pa.concat_arrays([whole, merged.cast(whole.type)])))],
+                yield pa.RecordBatch.from_arrays([ids, _put_together(words, _put_together(pieces, pa.concat_arrays([whole, merged])))],
                                                  ["doc_id", "ids"])
 
     lists = "array<array<int>>"
     return docs.select("doc_id", "text") \
-        .mapInArrow(split, f"doc_id array<{doc_id}>, words {lists}, pieces {lists}, letters {lists}") \
+        .mapInArrow(split, f"doc_id array<{doc_id}>, words {lists}, pieces {lists}, letters array<string>") \
         .select("doc_id", "words", "pieces", all_encoded(F.col("letters"), tokens).alias("merged")) \
         .mapInArrow(join, f"doc_id {doc_id}, ids array<int>")
 
@@ -146,7 +135,7 @@ def _blocks(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
 
 def _lists(rows: list) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]) if isinstance(rows[0], np.ndarray)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows]) if not rows or isinstance(rows[0], np.ndarray)
                                                              else np.fromiter((x for row in rows for x in row), np.int32, ends[-1])))
 
 
