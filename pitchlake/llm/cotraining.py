@@ -25,6 +25,9 @@ ROUNDS = 5
 TAUGHT = 0.05
 _META = ("source", "lang")
 _SLOTS = 64
+_TEXT_FEATURES = 10
+# With fewer labels than this, none are kept aside for calibration.
+_FEW = 40
 
 
 @dataclass
@@ -108,11 +111,17 @@ def fit_view(x: np.ndarray, label: np.ndarray, weight: np.ndarray | None = None,
 
 
 def co_train(text: np.ndarray, meta: np.ndarray, label: np.ndarray) -> CoTrained:
-    """Fit both views; ``label`` is 1, 0 or, for unlabelled documents, -1."""
+    """Fit both views; ``label`` is 1, 0 or, for unlabelled documents, -1.
+
+    Fewer than ``_FEW`` labels serve both for fitting and for calibration. Without any, every document scores 0.5.
+    """
     known = label >= 0
-    tuning = known & (np.cumsum(known) % 4 == 0)  # kept for calibration
     views, x = [], (text, meta)
-    taught = [np.where(tuning, -1, label) for _ in x]
+    if not known.any():
+        return CoTrained(*(View(np.zeros(n), np.ones(n), np.zeros(n + 1)) for n in (text.shape[1], meta.shape[1], 2)))
+    few = known.sum() < _FEW
+    tuning = known & (few | (np.cumsum(known) % 4 == 0))  # used for calibration
+    taught = [label.copy() if few else np.where(tuning, -1, label) for _ in x]
     for turn in range(ROUNDS + 1):
         views = [fit_view(f[t >= 0], t[t >= 0]) for f, t in zip(x, taught, strict=True)]
         if turn == ROUNDS:
@@ -145,7 +154,8 @@ def fit_on(docs: DataFrame, labels: DataFrame) -> CoTrained:
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", *[c for c in _META if c in docs.columns]).join(F.broadcast(chosen), "doc_id") \
         .mapInArrow(measured, f"doc_id {doc_id}, label int, text array<double>, meta array<double>").toArrow().sort_by("doc_id")
-    text, meta = (rows[c].combine_chunks().flatten().to_numpy().reshape(len(rows), -1) for c in ("text", "meta"))
+    text, meta = (rows[c].combine_chunks().flatten().to_numpy().reshape(len(rows), width)
+                  for c, width in (("text", _TEXT_FEATURES), ("meta", _SLOTS * len(_META))))
     return co_train(text, meta, rows["label"].to_numpy())
 
 

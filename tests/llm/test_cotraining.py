@@ -24,3 +24,17 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert len(got) == 902 and all(0 <= s <= 1 for s in got.values())
     assert np.mean([(got[i] >= 0.5) == (i % 3 > 0) for i in range(900) if i % 4]) > 0.95
     assert with_quality(docs.limit(0), model).collect() == []
+
+
+def test_few_labels_and_none_give_defined_scores(spark):
+    docs = spark.createDataFrame([(i, f"made up text {i} " * (i + 1), f"site{i % 2}", "en") for i in range(12)],
+                                 "doc_id long, text string, source string, lang string")
+    for given in ([], [(0, 1)], [(0, 1), (1, 0)]):
+        labels = spark.createDataFrame(given, "doc_id long, quality int")
+        got = {r.doc_id: r.score for r in with_quality(docs, fit_on(docs, labels)).collect()}
+        assert len(got) == 12 and all(0 <= s <= 1 for s in got.values())
+        if not given:
+            assert set(got.values()) == {0.5}
+        if len(given) == 2:
+            assert got[0] > got[1]
+    assert not fit_on(docs.limit(0), labels.limit(0)).text.weight.any()
