@@ -69,7 +69,7 @@ def _association(having: np.ndarray, label: np.ndarray, used: np.ndarray) -> np.
     having = having[used[having // TABLE]]
     ones = np.bincount(having % TABLE, weights=label[having // TABLE], minlength=TABLE)
     all_ = np.bincount(having % TABLE, minlength=TABLE)
-    share = min(max(label[used].mean(), 1e-3), 1 - 1e-3)
+    share = min(max(label[used].mean(), 1e-3), 1 - 1e-3) if used.any() else 0.5
     return (np.log((ones + _PRIOR * share) / share) - np.log((all_ - ones + _PRIOR * (1 - share)) / (1 - share))).astype(np.float32)
 
 
@@ -111,9 +111,12 @@ def fit(texts: pa.Array, label: np.ndarray) -> Toxicity:
     """Fit a model to labelled texts (label 1 is toxic).
 
     The network learns from texts whose association values come from the other
-    texts only, so it sees them as it will see new ones.
+    texts only, so it sees them as it will see new ones. Without labelled texts
+    of both kinds there is nothing to learn from, and the model scores every text 0.
     """
     label = label.astype(np.float64)
+    if len(np.unique(label)) < 2:
+        return Toxicity(*np.zeros((2, TABLE), np.float32), new_network(3, HIDDEN), 1.0, -np.inf)
     # Dealt class by class, so that every fold has texts of both.
     fold = np.where(label > 0, np.cumsum(label > 0), np.cumsum(label <= 0)) % _FOLDS
     everything = split_words(texts)

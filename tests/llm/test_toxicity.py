@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pitchlake.llm.recurrent import gradients, logits, new_network
-from pitchlake.llm.toxicity import fit, scores, with_toxicity
+from pitchlake.llm.toxicity import fit, fit_on, scores, with_toxicity
 
 
 def test_gradients_match_differences():
@@ -47,3 +47,12 @@ def test_new_texts_are_told_apart(spark):
     got = with_toxicity(docs, model).orderBy("doc_id").collect()
     assert [r.score for r in got[:3]] == [0, 0, 0] and got[3] == got[4] and len(got) == 6
     assert with_toxicity(docs.limit(0), model).collect() == []
+
+
+def test_few_labels_and_none_give_defined_scores(spark):
+    docs = spark.createDataFrame([(1, "made up words"), (2, "other made up words"), (3, None)], "doc_id long, text string")
+    for given in ([], [(1, 1)], [(1, 1), (2, 0)]):
+        labels = spark.createDataFrame(given, "doc_id long, toxic int")
+        got = [r.score for r in with_toxicity(docs, fit_on(docs, labels)).collect()]
+        assert len(got) == 3 and all(0 <= s <= 1 for s in got)
+        assert len(given) == 2 or got == [0, 0, 0]
