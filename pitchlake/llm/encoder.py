@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 from pathlib import Path
 
@@ -17,7 +18,7 @@ import numpy as np
 
 # A space next to other white space, where words can't be told apart by spaces alone.
 WIDE_SPACE = re.compile(r"\s (?:\s|$)")
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 
 
 def default_tokenizer() -> str:
@@ -38,7 +39,11 @@ class _Words(dict):
 
     def _word(self, word: str) -> list[int]:
         """Ids of a word of letters only, which is always one piece for the merges."""
-        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.names))]
+        if word.isascii():
+            named = word.replace(" ", self.names[32])
+        else:
+            named = word.encode().decode("latin-1").translate(self.names)
+        return [t.id for t in self.model.tokenize(named)]
 
     def __missing__(self, word: str) -> bytes:
         # A line break between two words is a token of its own, so both words can be remembered.
@@ -53,8 +58,8 @@ class _Words(dict):
             ids = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
         if len(self) >= _REMEMBERED:
             self.clear()
-        self[word] = np.array(ids, "<u4").tobytes()
-        return self[word]
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
 
 class Encoder:

@@ -25,6 +25,8 @@ END_ID = 0
 FILE_BYTES = 32 << 20
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
+# Documents whose ids are held in memory at once while they are encoded.
+_TOGETHER = 500
 
 
 def write_tokens(docs: DataFrame, location: str, tokenizer_file: str | None = None, end_id: int = END_ID) -> None:
@@ -40,7 +42,7 @@ def write_tokens(docs: DataFrame, location: str, tokenizer_file: str | None = No
 
     def encoded(batches):
         encode = encoder(text).encode
-        for batch in batches:
+        for batch in (b.slice(i, _TOGETHER) for b in batches for i in range(0, len(b), _TOGETHER)):
             ids = [encode(t.as_py()) + end for t in batch["text"]]
             length = np.array([len(x) // 4 for x in ids], np.int32)
             offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
