@@ -32,7 +32,7 @@ def merge_history(spark: SparkSession, location: str, candidates: DataFrame,
 
 def payload_candidates(raw_element_summary: DataFrame) -> DataFrame:
     """History candidates of a batch of raw payload rows."""
-    return staging.history_elements(raw_element_summary).drop("payload_id")
+    return staging.history_elements(staging.spread_payloads(raw_element_summary)).drop("payload_id")
 
 
 def split_at(raw_element_summary: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:

@@ -79,6 +79,16 @@ def history_elements_all(raw_element_summary: DataFrame) -> DataFrame:
     return history_elements(raw_element_summary)
 
 
+def spread_payloads(raw_element_summary: DataFrame) -> DataFrame:
+    """The columns that the history needs, in partitions of even size whatever files hold the payloads.
+
+    Deduplication sorts the elements of each partition, and one row group of a
+    large file can hold millions. A player's payloads stay together where they
+    fit, so most refetches are dropped before the next shuffle.
+    """
+    return raw_element_summary.select("id", "ingestion_timestamp", "data").where("data is not null").hint("rebalance", "id")
+
+
 def dedupe_history(candidates: DataFrame) -> DataFrame:
     """One row per (player_id, gameweek_id), chosen by :data:`HISTORY_WINNER_ORDER`."""
     return latest_per_key(candidates.select(*schemas.HISTORY_COLUMNS), HISTORY_KEY, HISTORY_WINNER_ORDER)
@@ -89,7 +99,7 @@ def stg_player_history(raw_element_summary: DataFrame) -> DataFrame:
 
     ``player_id`` is the element's own id, not the payload row's id.
     """
-    return dedupe_history(history_elements(raw_element_summary))
+    return dedupe_history(history_elements(spread_payloads(raw_element_summary)))
 
 
 def latest_payload_per_player(raw_element_summary: DataFrame) -> DataFrame:

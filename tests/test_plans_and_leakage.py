@@ -23,6 +23,11 @@ def test_models_run_without_python(spark, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_payloads_of_one_large_file_are_spread_before_they_are_parsed(spark):
+    plan = _plan(ModelSet(season(spark))["stg_player_history"])
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.index("Generate explode"):]
+
+
 @pytest.mark.parametrize("name", ["int_player_rolling_stats", "int_team_rolling_stats"])
 def test_one_partitioned_window_per_rolling_model(spark, name):
     plan = _plan(ModelSet(season(spark))[name])
