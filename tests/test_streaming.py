@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from pitchlake.schemas import RAW_ELEMENT_SUMMARY
+from pitchlake.sources import landing as response_files
 from pitchlake.sources.appended import AppendedTable
 from pitchlake.streaming import payloads
 
@@ -92,3 +93,16 @@ def test_a_stop_between_batch_and_commit_loses_nothing(spark, scratch_dir, monke
     monkeypatch.undo()
     assert [(r.player_id, r.total_points) for r in payloads.payload_stream_latest(spark, *folders).collect()] == [(3, 9)]
     assert _parts(folders[1]) == 2
+
+
+def test_many_small_responses_land_in_few_tasks(spark, scratch_dir):
+    # Made-up responses, one file each.
+    for player in range(200):
+        folder = Path(scratch_dir, "responses", "element-summary", str(player))
+        folder.mkdir(parents=True)
+        (folder / "20240820T120000000000.json").write_text(_body(player))
+    folders = f"{scratch_dir}/responses", f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"
+    for _ in range(2):
+        landed = response_files.land_payloads(spark, *folders)
+        assert sorted((r.id, r.data) for r in landed.collect()) == sorted((p, _body(p)) for p in range(200))
+    assert len(list(Path(folders[1]).glob("part-*"))) <= spark.sparkContext.defaultParallelism
