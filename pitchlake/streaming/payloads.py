@@ -94,7 +94,9 @@ def payload_arrivals_hourly(spark: SparkSession, landing_dir: str, counts_locati
     which a replay of the batch replaces; the hourly figures are the sums over
     all batches. Late rows count in their own hour, and no state is kept.
     """
-    rows = payload_stream(spark, landing_dir, max_files_per_trigger).where(F.col("ingestion_timestamp").isNotNull())
+    # Chosen before the batches are handed out: a batch reads every column of its stream, and the bodies are most of the data.
+    rows = payload_stream(spark, landing_dir, max_files_per_trigger).select("endpoint_name", "ingestion_timestamp", "id") \
+        .where(F.col("ingestion_timestamp").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.groupBy("endpoint_name", F.window("ingestion_timestamp", "1 hour").alias("w"), "id") \
