@@ -6,6 +6,7 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +35,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def history_json_schema() -> T.StructType:
-    """Schema for parsing a payload body: only ``history`` is read.
+def history_json_schema(columns: Iterable[str] | None = None) -> T.StructType:
+    """Schema for parsing a payload body: only ``history`` is read, and of it what ``columns`` need.
 
     Every leaf is read as text. Spark's JSON reader keeps the literal text of
     a number for a string field, so ``"0.45"`` and ``0.45`` both become the
@@ -44,14 +45,14 @@ def history_json_schema() -> T.StructType:
     quoted numbers into NULL without an error.
     """
     element = T.StructType([T.StructField(key, T.StringType(), True)
-                            for key, _, _ in schemas.HISTORY_FIELDS])
+                            for key, _, _ in schemas.history_fields(columns)])
     return T.StructType([T.StructField("history", T.ArrayType(element, True), True)])
 
 
-def parse_history(data: Column | str, failfast: bool = True) -> Column:
+def parse_history(data: Column | str, failfast: bool = True, columns: Iterable[str] | None = None) -> Column:
     """The ``history`` array of a JSON body; NULL when the body is NULL or has no history."""
     options = {"mode": "FAILFAST"} if failfast else {"mode": "PERMISSIVE"}
-    return F.from_json(_col(data), history_json_schema(), options).getField("history")
+    return F.from_json(_col(data), history_json_schema(columns), options).getField("history")
 
 
 def read_text(text: Column, dtype: T.DataType) -> Column:
@@ -67,8 +68,8 @@ def read_text(text: Column, dtype: T.DataType) -> Column:
     return F.coalesce(text.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
 
 
-def json_extract_typed(element: Column | str) -> list[Column]:
-    """Typed, renamed columns from one parsed history element.
+def json_extract_typed(element: Column | str, columns: Iterable[str] | None = None) -> list[Column]:
+    """Typed, renamed columns from one parsed history element; only ``columns`` if given.
 
     Text is read by :func:`read_text`; a value that it cannot read fails the job. A
     missing key or JSON null gives NULL. ``kickoff_time`` is ISO-8601 text in
@@ -77,7 +78,7 @@ def json_extract_typed(element: Column | str) -> list[Column]:
     """
     e = _col(element)
     out = []
-    for key, name, dtype in schemas.HISTORY_FIELDS:
+    for key, name, dtype in schemas.history_fields(columns):
         text = e.getField(key)
         # The plain cast is only reached by text that cannot be read, and fails on it.
         c = F.coalesce(read_text(text, dtype), text.cast(dtype))

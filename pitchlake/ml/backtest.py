@@ -16,6 +16,7 @@ from pitchlake.functions import rank_difference
 from pitchlake.ml.points import FEATURES, REG_PARAM
 from pitchlake.operators import join_inner_lookup, join_role_lookup, latest_per_key
 from pitchlake.plans import marts, staging
+from pitchlake.plans.staging import HISTORY_KEY
 from pitchlake.plans.versions import player_history_versions
 from pitchlake.session import work_root
 from pitchlake.sources import Sources
@@ -24,16 +25,29 @@ from pitchlake.sources import Sources
 _SEEN = ["opponent_team_id", "was_home", "value", "total_points", "minutes_played"]
 
 
-def features_at_deadlines(sources: Sources) -> DataFrame:
+def points_by_now(versions: DataFrame, sources: Sources) -> DataFrame:
+    """Each player's points per gameweek over all payloads, as ``actual_points``.
+
+    They are those of the current versions, which spares parsing every payload
+    again. Only payloads without a fetch time are not in the versions; they count
+    as newest.
+    """
+    undated = staging.stg_player_history(sources.raw_element_summary.where("ingestion_timestamp is null"))
+    shown = versions.where("valid_to is null").select(*HISTORY_KEY, "total_points", F.col("valid_from").alias("ingestion_at")) \
+        .unionByName(undated.select(*HISTORY_KEY, "total_points", "ingestion_at"))
+    return latest_per_key(shown, HISTORY_KEY, [("ingestion_at", True)]).select(*HISTORY_KEY, F.col("total_points").alias("actual_points"))
+
+
+def features_at_deadlines(versions: DataFrame, sources: Sources) -> DataFrame:
     """The feature rows that each finished gameweek's deadline saw, with their label where it was known.
 
-    ``target`` is the gameweek whose deadline it is; exactly the gameweeks before
-    it count as finished. ``label`` is the points of the player's next gameweek.
+    ``versions`` are those of the player history. ``target`` is the gameweek whose
+    deadline it is; exactly the gameweeks before it count as finished. ``label``
+    is the points of the player's next gameweek.
     """
     calendar = sources.gameweeks.select("gameweek_id")
     deadlines = sources.gameweeks.where("finished").agg(
         F.collect_list(F.struct(F.col("gameweek_id").alias("target"), "deadline_time"))).scalar()
-    versions = player_history_versions(sources.raw_element_summary, _SEEN).where("gameweek_id is not null")
     seen = versions.withColumn("at", F.explode(deadlines)).where("valid_from <= at.deadline_time") \
         .where("valid_to is null or valid_to > at.deadline_time").select("at.target", "player_id", "gameweek_id", *_SEEN)
     dim_teams = marts.dim_teams(staging.stg_teams(sources.teams))
@@ -95,13 +109,12 @@ def prediction_backtest(sources: Sources) -> DataFrame:
     label of the ``training_rows``.
     """
     work_root(sources.gameweeks.sparkSession)
-    rows = features_at_deadlines(sources).checkpoint(eager=True)
+    versions = player_history_versions(sources.raw_element_summary, _SEEN).where("gameweek_id is not null").checkpoint(eager=True)
+    rows = features_at_deadlines(versions, sources).checkpoint(eager=True)
     newest = latest_per_key(rows.where(F.col("gameweek_id") < F.col("target")).drop("label"), ["target", "player_id"], [("gameweek_id", False)])
     playing = sources.fixtures.select(F.col("gameweek_id").alias("target"), F.explode(F.array("team_h", "team_a")).alias("team_id")).distinct()
     filled = [F.coalesce(F.col(c) - F.get("means", F.lit(i)), F.lit(0.0)) * F.get("weights", F.lit(i)) for i, c in enumerate(FEATURES)]
-    actual = staging.stg_player_history(sources.raw_element_summary).select(
-        "player_id", "gameweek_id", F.col("total_points").alias("actual_points"))
     return newest.drop("gameweek_id").join(playing, ["target", "team_id"], "left_semi").join(F.broadcast(_models(rows)), "target").select(
         F.col("target").alias("gameweek_id"), "player_id", sum(filled, F.col("baseline_points")).alias("predicted_points"),
-        "baseline_points", "training_rows").join(actual, ["player_id", "gameweek_id"], "left") \
+        "baseline_points", "training_rows").join(points_by_now(versions, sources), HISTORY_KEY, "left") \
         .select("gameweek_id", "player_id", "predicted_points", "actual_points", "baseline_points", "training_rows")

@@ -31,14 +31,16 @@ def filter_finished(df: DataFrame, flag: str) -> DataFrame:
 
 
 def flatten_json_array(df: DataFrame, column: str, keep: Sequence[str], alias: str = "element",
-                       failfast: bool = True) -> DataFrame:
+                       failfast: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per element of the body's history array, carrying ``keep``.
 
+    With ``columns``, only the fields that these need are read from the elements.
+
     NULL bodies, bodies without the array and empty arrays give no rows
     (``explode``, not ``explode_outer``). The work is row-local, so it
     parallelises with the scan and needs no shuffle.
     """
-    return df.select(*keep, F.explode(parse_history(column, failfast)).alias(alias))
+    return df.select(*keep, F.explode(parse_history(column, failfast, columns)).alias(alias))
 
 
 def join_inner_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

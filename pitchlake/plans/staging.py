@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +68,15 @@ def stg_teams(teams: DataFrame) -> DataFrame:
     ])
 
 
-def history_elements(raw_element_summary: DataFrame, failfast: bool = True) -> DataFrame:
-    """Every history element of every payload row, typed; ``payload_id`` is the row's id."""
+def history_elements(raw_element_summary: DataFrame, failfast: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every history element of every payload row, typed; ``payload_id`` is the row's id.
+
+    With ``columns``, only these are read from the elements.
+    """
     flat = flatten_json_array(raw_element_summary, "data",
                               keep=[F.col("id").alias("payload_id"), F.col("ingestion_timestamp").alias("ingestion_at")],
-                              failfast=failfast)
-    return flat.select("payload_id", *json_extract_typed("element"), "ingestion_at")
+                              failfast=failfast, columns=columns)
+    return flat.select("payload_id", *json_extract_typed("element", columns), "ingestion_at")
 
 
 def history_elements_all(raw_element_summary: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import schemas
 from pitchlake.operators import latest_per_key, value_periods
-from pitchlake.plans.staging import HISTORY_KEY, HISTORY_WINNER_ORDER, history_elements
+from pitchlake.plans.staging import HISTORY_KEY, HISTORY_WINNER_ORDER, history_elements, spread_payloads
 
 HISTORY_VALUES = [c for c in schemas.HISTORY_COLUMNS if c not in (*HISTORY_KEY, "ingestion_at")]
 
@@ -22,10 +22,12 @@ def player_history_versions(raw_element_summary: DataFrame, values: Sequence[str
     Within one fetch time the winner among several records is that of the history
     itself, so a double gameweek's second match follows the first as a new
     version. Payloads without a fetch time are left out. With fewer ``values``,
-    only their changes start versions.
+    only their changes start versions, and no other values are read.
     """
-    fetched = history_elements(raw_element_summary.where(F.col("ingestion_timestamp").isNotNull()))
-    shown = latest_per_key(fetched.select(*schemas.HISTORY_COLUMNS), [*HISTORY_KEY, "ingestion_at"], HISTORY_WINNER_ORDER[1:])
+    needed = {*HISTORY_KEY, *values, *(name for name, _ in HISTORY_WINNER_ORDER)}
+    columns = [c for c in schemas.HISTORY_COLUMNS if c in needed]
+    fetched = history_elements(spread_payloads(raw_element_summary.where(F.col("ingestion_timestamp").isNotNull())), columns=columns)
+    shown = latest_per_key(fetched.select(*columns), [*HISTORY_KEY, "ingestion_at"], HISTORY_WINNER_ORDER[1:])
     return value_periods(shown, HISTORY_KEY, "ingestion_at", values)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 B, D, S, TS, BOOL = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampNTZType(), T.BooleanType()
@@ -92,5 +94,12 @@ HISTORY_FIELDS: list[tuple[str, str, T.DataType]] = [
 
 HISTORY_COLUMNS = [out for _, out, _ in HISTORY_FIELDS] + ["ingestion_at"]
 
+
+def history_fields(columns: Iterable[str] | None = None) -> list[tuple[str, str, T.DataType]]:
+    """The :data:`HISTORY_FIELDS` behind the output ``columns``; all of them by default."""
+    wanted = HISTORY_COLUMNS if columns is None else set(columns)
+    return [field for field in HISTORY_FIELDS if field[1] in wanted]
+
+
 # The JSON keys read as numbers; the quarantine checks their values.
 NUMERIC_HISTORY_KEYS = [key for key, _, dtype in HISTORY_FIELDS if dtype in (B, D)]

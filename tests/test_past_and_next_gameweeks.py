@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import json
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pitchlake import jobs
 from pitchlake.ml import backtest, points
 from pitchlake.plans.modelset import ModelSet
+from pitchlake.schemas import RAW_ELEMENT_SUMMARY
 from pitchlake.sources import Sources
 from season_tables import data_dir
 
@@ -92,6 +94,25 @@ def test_later_payloads_change_no_earlier_prediction(spark):
     assert all_rows == [tuple(pytest.approx(v) for v in r) for r in known]
 
 
+def test_backtest_parses_dated_payloads_once(spark):
+    """The versions are stored when the result is planned; only payloads without a fetch time are left to parse."""
+    plan = backtest.prediction_backtest(jobs.read_sources(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode(from_json(") == plan.count("isnull(ingestion_timestamp#") == 1
+
+
+def test_payloads_without_a_fetch_time_give_the_newest_points(spark):
+    first, second = datetime(2024, 8, 18), datetime(2024, 8, 20)
+    versions = spark.createDataFrame(
+        [(1, 1, 5, first, second), (1, 1, 6, second, None), (2, 1, 3, first, None), (3, 1, 4, first, None)],
+        "player_id long, gameweek_id long, total_points long, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    # Made-up payload: one player's points are given, the other's are missing.
+    body = json.dumps({"history": [{"element": 2, "round": 1, "total_points": 8}, {"element": 3, "round": 1}]})
+    raw = spark.createDataFrame([(2, None, body, "u", "element-summary"), (1, second, "not read again", "u", "element-summary")],
+                                RAW_ELEMENT_SUMMARY)
+    got = backtest.points_by_now(versions, Sources(raw_element_summary=raw)).collect()
+    assert {r.player_id: r.actual_points for r in got} == {1: 6, 2: 8, 3: None}
+
+
 def test_backtest_beats_its_baseline(spark):
     rows = backtest.prediction_backtest(jobs.read_sources(spark, data_dir("sf0.01"))).where("training_rows >= 1000 and actual_points is not null")
     error = rows.agg(F.sum(F.pow(F.col("predicted_points") - F.col("actual_points"), 2)).alias("model"),
