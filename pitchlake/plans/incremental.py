@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,9 @@ def merge_history(spark: SparkSession, location: str, candidates: DataFrame,
     return partitioned.merge_into(spark, location, updates, combine, n)
 
 
-def payload_candidates(raw_element_summary: DataFrame) -> DataFrame:
-    """History candidates of a batch of raw payload rows."""
-    return staging.history_elements(staging.spread_payloads(raw_element_summary)).drop("payload_id")
+def payload_candidates(raw_element_summary: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """History candidates of a batch of raw payload rows; with ``columns``, only these are read."""
+    return staging.history_elements(staging.spread_payloads(raw_element_summary), columns=columns).drop("payload_id")
 
 
 def split_at(raw_element_summary: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:

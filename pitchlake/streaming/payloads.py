@@ -24,6 +24,11 @@ from pitchlake.sources.appended import AppendedTable
 HISTORY_SCHEMA = StructType([*[StructField(name, dtype) for _, name, dtype in schemas.HISTORY_FIELDS],
                              StructField("ingestion_at", TimestampNTZType())])
 
+# The history columns that form is made of: its values, what decides the newest fetch, and what
+# breaks further ties before these values do, so that the same row wins as in the whole history.
+FORM_HISTORY_SCHEMA = StructType([*HISTORY_SCHEMA.fields[:HISTORY_SCHEMA.names.index("minutes_played") + 1],
+                                  HISTORY_SCHEMA["bonus"], HISTORY_SCHEMA["ingestion_at"]])
+
 
 def payload_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw payload rows as a stream of files appended to ``landing_dir``."""
@@ -39,9 +44,9 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
     query.awaitTermination()
 
 
-def history_table(spark: SparkSession, location: str) -> AppendedTable:
+def history_table(spark: SparkSession, location: str, schema: StructType = HISTORY_SCHEMA) -> AppendedTable:
     """The appended player history at ``location``; the newest fetch of a player and gameweek wins."""
-    return AppendedTable(spark, location, HISTORY_SCHEMA, staging.HISTORY_KEY, staging.HISTORY_WINNER_ORDER)
+    return AppendedTable(spark, location, schema, staging.HISTORY_KEY, staging.HISTORY_WINNER_ORDER)
 
 
 def payload_stream_latest(spark: SparkSession, landing_dir: str, history_location: str, checkpoint_dir: str,
@@ -55,7 +60,12 @@ def payload_stream_latest(spark: SparkSession, landing_dir: str, history_locatio
 
 
 def player_form_for(history: DataFrame, sources: Sources) -> DataFrame:
-    """Rolling player form from (part of) the history; every row of a player must be present."""
+    """Rolling player form from (part of) the history; every row of a player must be present.
+
+    Columns that form does not use may be missing.
+    """
+    history = history.select(*[F.col(f.name) if f.name in history.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in HISTORY_SCHEMA])
     stg_players = staging.stg_players(sources.players)
     dim_teams = marts.dim_teams(staging.stg_teams(sources.teams))
     fct = marts.fct_players_gameweek(history, marts.dim_players(stg_players), dim_teams)
@@ -69,15 +79,17 @@ def stream_player_form(spark: SparkSession, landing_dir: str, static: Sources, h
     Players, teams and gameweeks are static inputs. A batch adds the form of
     every player in it, from the player's whole history, so a late payload for an
     early gameweek reaches every later row of the player. The form of a later
-    batch replaces that of an earlier one.
+    batch replaces that of an earlier one. The history at ``history_location`` is
+    kept for this alone and has only the columns that form needs
+    (:data:`FORM_HISTORY_SCHEMA`), as every batch reads it again.
     """
-    history = history_table(spark, history_location)
-    empty = player_form_for(spark.createDataFrame([], HISTORY_SCHEMA), static)
+    history = history_table(spark, history_location, FORM_HISTORY_SCHEMA)
+    empty = player_form_for(spark.createDataFrame([], FORM_HISTORY_SCHEMA), static)
     form = AppendedTable(spark, form_location, StructType([*empty.schema, StructField("batch", LongType())]),
                          ["player_id", "gameweek_id"], [("batch", False)])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = history.append(incremental.payload_candidates(batch))
+        touched = history.append(incremental.payload_candidates(batch, FORM_HISTORY_SCHEMA.names))
         form.append(player_form_for(history.read(only=touched), static).withColumn("batch", F.lit(batch_id).cast("long")))
 
     _run(payload_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir)

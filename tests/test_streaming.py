@@ -8,10 +8,13 @@ from pathlib import Path
 
 import pytest
 
+from pitchlake import jobs
+from pitchlake.plans.modelset import ModelSet
 from pitchlake.schemas import RAW_ELEMENT_SUMMARY
 from pitchlake.sources import landing as response_files
 from pitchlake.sources.appended import AppendedTable
 from pitchlake.streaming import payloads
+from season_tables import data_dir
 
 
 def _body(points: int) -> str:
@@ -34,6 +37,17 @@ def test_late_older_fetch_never_overwrites(spark, scratch_dir):
     assert [(r.player_id, r.total_points, r.ingestion_at) for r in again] == [(3, 9, datetime(2024, 8, 20))]
 
 
+def test_form_keeps_only_the_history_it_needs(spark, scratch_dir):
+    source = jobs.read_sources(spark, data_dir("sf0.001"))
+    source.raw_element_summary.repartition(3).write.parquet(f"{scratch_dir}/landing")
+    folders = [f"{scratch_dir}/{name}" for name in ("landing", "history", "form", "checkpoint")]
+    form = payloads.stream_player_form(spark, folders[0], source, *folders[1:], max_files_per_trigger=2)
+    expected = ModelSet(source)["int_player_rolling_stats"]
+    assert sorted(map(tuple, form.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(folders[1])
+    assert "minutes_played" in stored.columns and "expected_goals" not in stored.columns
+
+
 def _rows(spark, *rows):
     return spark.createDataFrame(rows, "id long, at long, name string")
 
