@@ -17,6 +17,9 @@ from pitchlake.operators import flatten_json_array, latest_per_key, project_rena
 HISTORY_WINNER_ORDER = [("ingestion_at", True), ("kickoff_at", False), ("fixture_id", False), ("bonus", False)]
 HISTORY_KEY = ["player_id", "gameweek_id"]
 
+# So many payloads of one player are parsed and deduplicated in one task.
+PAYLOADS_TOGETHER = 1000
+
 
 def stg_fixtures(fixtures: DataFrame) -> DataFrame:
     """Fixtures in home / away terms; one row per raw row."""
@@ -88,10 +91,16 @@ def spread_payloads(raw_element_summary: DataFrame) -> DataFrame:
     """The columns that the history needs, in partitions of even size whatever files hold the payloads.
 
     Deduplication sorts the elements of each partition, and one row group of a
-    large file can hold millions. A player's payloads stay together where they
-    fit, so most refetches are dropped before the next shuffle.
+    large file can hold millions. A player's payloads stay together, so most
+    refetches are dropped before the next shuffle; only those of a player with
+    more than :data:`PAYLOADS_TOGETHER` are split into parts of about that size.
     """
-    return raw_element_summary.select("id", "ingestion_timestamp", "data").where("data is not null").hint("rebalance", "id")
+    often = raw_element_summary.groupBy("id").count().where(F.col("count") > PAYLOADS_TOGETHER) \
+        .select("id", F.ceil(F.col("count") / PAYLOADS_TOGETHER).alias("parts"))
+    payloads = raw_element_summary.select("id", "ingestion_timestamp", "data").where("data is not null")
+    part = F.pmod(F.xxhash64("ingestion_timestamp", "data"), F.coalesce("parts", F.lit(1))).alias("part")
+    return payloads.join(F.broadcast(often), "id", "left").select(*payloads.columns, part) \
+        .hint("rebalance", "id", "part").select(*payloads.columns)
 
 
 def dedupe_history(candidates: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from pitchlake.plans import staging
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
 from test_golden_season import PLAYERS, START, _element, season
 
@@ -28,6 +30,22 @@ def test_payloads_of_one_large_file_are_spread_before_they_are_parsed(spark):
     assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.index("Generate explode"):]
 
 
+def test_payloads_of_a_frequent_player_are_split(spark):
+    # Made-up payloads: one player was fetched 8000 times, all in one partition.
+    raw = spark.range(8000, numPartitions=1).selectExpr(
+        "1L as id", "timestamp_ntz'2024-08-17' + make_dt_interval(0, 0, 0, id) as ingestion_timestamp",
+        "array_join(transform(sequence(1, 8), x -> sha2(string(8 * id + x), 512)), '') as data")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        tasks = staging.spread_payloads(raw).groupBy(F.spark_partition_id()).agg(F.count("*").alias("payloads"), F.max("data"))
+        sizes = [r.payloads for r in tasks.collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert sum(sizes) == 8000 and max(sizes) < 5000
+
+
 @pytest.mark.parametrize("name", ["int_player_rolling_stats", "int_team_rolling_stats"])
 def test_one_partitioned_window_per_rolling_model(spark, name):
     plan = _plan(ModelSet(season(spark))[name])
