@@ -97,7 +97,8 @@ def test_later_payloads_change_no_earlier_prediction(spark):
 def test_backtest_parses_dated_payloads_once(spark):
     """The versions are stored when the result is planned; only payloads without a fetch time are left to parse."""
     plan = backtest.prediction_backtest(jobs.read_sources(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Generate explode(from_json(") == plan.count("isnull(ingestion_timestamp#") == 1
+    parsed = plan.split("Generate explode(from_json(")[1:]
+    assert len(parsed) == 1 and "isnull(ingestion_timestamp#" in parsed[0]
 
 
 def test_payloads_without_a_fetch_time_give_the_newest_points(spark):
