@@ -18,7 +18,8 @@ import numpy as np
 
 # A space next to other white space, where words can't be told apart by spaces alone.
 WIDE_SPACE = re.compile(r"\s (?:\s|$)")
-_REMEMBERED = 200_000
+# Words remembered since the last change of memory; as many earlier ones are kept.
+_REMEMBERED = 100_000
 
 
 def default_tokenizer() -> str:
@@ -26,39 +27,54 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+_PACK = [struct.Struct(f"<{n}I").pack for n in range(32)]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else np.array(ids, "<u4").tobytes()
+
+
 class _Words(dict):
     """Little-endian 32-bit token ids of words, each after ``before`` (a space or nothing)."""
 
     def __init__(self, tokenizer, before: str, starts: _Words | None = None):
         super().__init__()
         self.starts = self if starts is None else starts
-        self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
+        self.earlier: dict[str, bytes] = {}
+        self.tokenizer, self.tokenize, self.before = tokenizer, tokenizer.model.tokenize, before
         letters = [c for c in range(256) if 33 <= c <= 126 or 161 <= c <= 172 or 174 <= c <= 255]
         rest = [c for c in range(256) if c not in letters]
         self.names = {c: chr(c) for c in letters} | {c: chr(256 + i) for i, c in enumerate(rest)}
+        self.named_before = before.translate(self.names)
 
     def _word(self, word: str) -> list[int]:
         """Ids of a word of letters only, which is always one piece for the merges."""
         if word.isascii():
-            named = word.replace(" ", self.names[32])
+            named = self.named_before + word
         else:
-            named = word.encode().decode("latin-1").translate(self.names)
-        return [t.id for t in self.model.tokenize(named)]
+            named = (self.before + word).encode().decode("latin-1").translate(self.names)
+        return [t.id for t in self.tokenize(named)]
 
     def __missing__(self, word: str) -> bytes:
-        # A line break between two words is a token of its own, so both words can be remembered.
-        left, line, right = word.partition("\n")
-        if left and right and not left[-1].isspace() and not right[0].isspace():
-            return self[left] + self.starts[line] + self.starts[right]
         if word.isalpha():
-            ids = self._word(self.before + word)
-        elif word[:-1].isalpha() and word[-1] in ".,":
-            return self[word[:-1]] + self.starts[word[-1]]
+            found = self.earlier.get(word)
+            if found is None:
+                found = _packed(self._word(word))
         else:
-            ids = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
+            if word[:-1].isalpha() and word[-1] in ".,":
+                return self[word[:-1]] + self.starts[word[-1]]
+            # A line break between two words is a token of its own, so both words can be remembered.
+            left, line, right = word.partition("\n")
+            if left and right and not left[-1].isspace() and not right[0].isspace():
+                return self[left] + self.starts[line] + self.starts[right]
+            found = self.earlier.get(word)
+            if found is None:
+                found = _packed(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids)
         if len(self) >= _REMEMBERED:
+            # Words still in use come back from here, so only rare ones are encoded again.
+            self.earlier = dict(self)
             self.clear()
-        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
         return found
 
 

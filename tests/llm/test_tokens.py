@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pitchlake.llm.encoder import default_tokenizer, description, encoder
+from pitchlake.llm.encoder import Encoder, default_tokenizer, description, encoder
 from pitchlake.llm.packing import fill_plan, pack, packed_sequences, token_pieces
 from pitchlake.llm.tokenfiles import read_tokens, token_digests, write_tokens
 
@@ -31,6 +31,17 @@ def test_words_give_the_ids_of_whole_texts(ids):
         assert np.frombuffer(encode(text), "<u4").tolist() == ids(text), text
 
 
+def test_words_in_use_stay_remembered(ids, monkeypatch):
+    monkeypatch.setattr("pitchlake.llm.encoder._REMEMBERED", 10)
+    words = Encoder(description(None))
+    encoded = []
+    monkeypatch.setattr(words.later, "_word", lambda word, encode=words.later._word: encoded.append(word) or encode(word))
+    # Made-up words: one recurs among many that occur once.
+    text = "start" + "".join(f" often {a}{b}x" for a in "abcdefgh" for b in "klmnop")
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == ids(text)
+    assert encoded.count("often") == 1 and len(words.later) <= 10
+
+
 def documents(spark):
     return spark.createDataFrame([(i * 3, t) for i, t in enumerate(TEXTS)], "doc_id long, text string") \
         .withColumn("length", F.lit("other")).repartition(3)
