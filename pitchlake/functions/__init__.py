@@ -11,6 +11,7 @@ from pitchlake.functions.scalar import (
     indicator,
     json_extract_typed,
     parse_history,
+    parse_history_numbers,
     pick_by_flag,
     rank_difference,
     round_metrics,
@@ -29,6 +30,7 @@ __all__ = [
     "indicator",
     "json_extract_typed",
     "parse_history",
+    "parse_history_numbers",
     "pick_by_flag",
     "rank_difference",
     "round_metrics",

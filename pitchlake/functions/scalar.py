@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,33 @@ def parse_history(data: Column | str, failfast: bool = True, columns: Iterable[s
     return F.from_json(_col(data), history_json_schema(columns), options).getField("history")
 
 
+def parse_history_numbers(data: Column | str, failfast: bool = True, columns: Iterable[str] | None = None) -> Column:
+    """:func:`parse_history` with the whole-number fields as integers; the other leaves stay text.
+
+    The JSON reader gives integers written as plain digits directly, which takes
+    half the time of reading text and casting it. A body in which that leaves
+    any of these fields NULL is read again as text: the number may be quoted
+    or written otherwise, or be really missing.
+    """
+    fields = schemas.history_fields(columns)
+    element = T.StructType([T.StructField(key, dtype if isinstance(dtype, T.LongType) else T.StringType()) for key, _, dtype in fields])
+    direct = F.from_json(_col(data), T.StructType([T.StructField("history", T.ArrayType(element))])).getField("history")
+
+    def incomplete(e: Column) -> Column:
+        return reduce(Column.__or__, [e.getField(key).isNull() for key, _, dtype in fields if isinstance(dtype, T.LongType)], e.isNull())
+
+    def from_text(e: Column) -> Column:
+        return F.struct(*[(_typed(e.getField(key), dtype) if isinstance(dtype, T.LongType) else e.getField(key)).alias(key)
+                          for key, _, dtype in fields])
+
+    def complete(history: Column) -> Column:
+        again = F.transform(parse_history(data, failfast, columns), from_text)
+        return F.when(history.isNull() | F.exists(history, incomplete), again).otherwise(history)
+
+    # As an element of an array, the parsed history is computed once for all its uses.
+    return F.get(F.transform(F.array(direct), complete), F.lit(0))
+
+
 def read_text(text: Column, dtype: T.DataType) -> Column:
     """Text as ``dtype``, or NULL where it cannot be read.
 
@@ -68,10 +96,15 @@ def read_text(text: Column, dtype: T.DataType) -> Column:
     return F.coalesce(text.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
 
 
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    """Text as :func:`read_text` reads it; the plain cast is only reached by text that cannot be read, and fails on it."""
+    return F.coalesce(read_text(text, dtype), text.cast(dtype))
+
+
 def json_extract_typed(element: Column | str, columns: Iterable[str] | None = None) -> list[Column]:
-    """Typed, renamed columns from one parsed history element; only ``columns`` if given.
+    """Typed, renamed columns from one element of :func:`parse_history_numbers`; only ``columns`` if given.
 
-    Text is read by :func:`read_text`; a value that it cannot read fails the job. A
+    A value that cannot be read as its type fails the job. A
     missing key or JSON null gives NULL. ``kickoff_time`` is ISO-8601 text in
     UTC and becomes a timestamp without zone. ``value`` is converted from
     tenths to units.
@@ -79,9 +112,7 @@ def json_extract_typed(element: Column | str, columns: Iterable[str] | None = No
     e = _col(element)
     out = []
     for key, name, dtype in schemas.history_fields(columns):
-        text = e.getField(key)
-        # The plain cast is only reached by text that cannot be read, and fails on it.
-        c = F.coalesce(read_text(text, dtype), text.cast(dtype))
+        c = e.getField(key).cast(dtype)
         if key == "value":
             c = scale_units(c, 10)
         out.append(c.alias(name))

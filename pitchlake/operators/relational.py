@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions import parse_history
+from pitchlake.functions import parse_history_numbers
 
 
 def project_rename(df: DataFrame, mapping: Sequence[tuple[str, str]] | Mapping[str, str]) -> DataFrame:
@@ -40,7 +40,7 @@ def flatten_json_array(df: DataFrame, column: str, keep: Sequence[str], alias: s
     (``explode``, not ``explode_outer``). The work is row-local, so it
     parallelises with the scan and needs no shuffle.
     """
-    return df.select(*keep, F.explode(parse_history(column, failfast, columns)).alias(alias))
+    return df.select(*keep, F.explode(parse_history_numbers(column, failfast, columns)).alias(alias))
 
 
 def join_inner_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

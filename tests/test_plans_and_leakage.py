@@ -7,9 +7,12 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from pitchlake.operators import flatten_json_array
 from pitchlake.plans import staging
 from pitchlake.plans.modelset import MODEL_ORDER, ModelSet
+from pitchlake.schemas import RAW_ELEMENT_SUMMARY
 from test_golden_season import PLAYERS, START, _element, season
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -30,6 +33,20 @@ def test_payloads_of_one_large_file_are_spread_before_they_are_parsed(spark):
     assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.index("Generate explode"):]
 
 
+def test_whole_numbers_are_read_without_text(spark):
+    # Made-up minutes, written in every way that a payload may hold them.
+    written = {"90": 90, '"90"': 90, "90.0": 90, "9e1": 90, "null": None, "9007199254740993": 9007199254740993}
+    bodies = [(i, None, f'{{"history": [{{"element": {i}, "round": 1, "minutes": {text}}}]}}', "u", "e") for i, text in enumerate(written)]
+    raw = spark.createDataFrame(bodies, RAW_ELEMENT_SUMMARY)
+    elements = flatten_json_array(raw, "data", keep=["id"], columns=["player_id", "gameweek_id", "minutes_played"])
+    assert elements.schema["element"].dataType["minutes"].dataType == LongType()
+    assert [row.element.minutes for row in elements.orderBy("id").collect()] == list(written.values())
+    assert [row.minutes_played for row in staging.history_elements(raw).orderBy("payload_id").collect()] == list(written.values())
+    bad = spark.createDataFrame([(1, None, '{"history": [{"element": 1, "minutes": 90.5}]}', "u", "e")], RAW_ELEMENT_SUMMARY)
+    with pytest.raises(Exception, match="90.5"):
+        staging.history_elements(bad).collect()
+
+
 def test_payloads_of_a_frequent_player_are_split(spark):
     # Made-up payloads: one player was fetched 8000 times, all in one partition.
     raw = spark.range(8000, numPartitions=1).selectExpr(
