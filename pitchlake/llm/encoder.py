@@ -18,7 +18,7 @@ import numpy as np
 
 # A space next to other white space, where words can't be told apart by spaces alone.
 WIDE_SPACE = re.compile(r"\s (?:\s|$)")
-# Words remembered since the last change of memory; as many earlier ones are kept.
+# Words remembered since the last change of memory, unless asked otherwise; as many earlier ones are kept.
 _REMEMBERED = 100_000
 
 
@@ -37,8 +37,9 @@ def _packed(ids: list[int]) -> bytes:
 class _Words(dict):
     """Little-endian 32-bit token ids of words, each after ``before`` (a space or nothing)."""
 
-    def __init__(self, tokenizer, before: str, starts: _Words | None = None):
+    def __init__(self, tokenizer, before: str, remembered: int, starts: _Words | None = None):
         super().__init__()
+        self.remembered = remembered
         self.starts = self if starts is None else starts
         self.earlier: dict[str, bytes] = {}
         self.tokenizer, self.tokenize, self.before = tokenizer, tokenizer.model.tokenize, before
@@ -70,7 +71,7 @@ class _Words(dict):
             found = self.earlier.get(word)
             if found is None:
                 found = _packed(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids)
-        if len(self) >= _REMEMBERED:
+        if len(self) >= self.remembered:
             # Words still in use come back from here, so only rare ones are encoded again.
             self.earlier = dict(self)
             self.clear()
@@ -79,16 +80,19 @@ class _Words(dict):
 
 
 class Encoder:
-    """Encodes texts with the tokenizer described by a tokenizers JSON document."""
+    """Encodes texts with the tokenizer described by a tokenizers JSON document.
 
-    def __init__(self, description: str):
+    More ``remembered`` words take more memory, about 150 bytes each, and less time.
+    """
+
+    def __init__(self, description: str, remembered: int | None = None):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
-        self.first = _Words(self.tokenizer, "")
-        self.later = _Words(self.tokenizer, " ", self.first)
+        self.first = _Words(self.tokenizer, "", remembered or _REMEMBERED)
+        self.later = _Words(self.tokenizer, " ", remembered or _REMEMBERED, self.first)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; a null text has none."""
@@ -101,9 +105,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(description: str) -> Encoder:
-    """One encoder per worker process and tokenizer."""
-    return Encoder(description)
+def encoder(description: str, remembered: int | None = None) -> Encoder:
+    """One encoder per worker process, tokenizer and number of remembered words."""
+    return Encoder(description, remembered)
 
 
 def description(tokenizer_file: str | None) -> str:

@@ -25,23 +25,26 @@ from pitchlake.llm.storage import stored
 WINDOW = 2048
 END_ID = 1
 RANK_ROWS = 100_000
+# Without ids to hold, a worker has room to remember rarer words too.
+REMEMBERED_WORDS = 400_000
 # Combinations of three lengths are formed among this many most frequent lengths.
 _FREQUENT = 96
 _SWEEPS = 40
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDOW, end_id: int = END_ID,
-                 with_ids: bool = True) -> DataFrame:
+                 with_ids: bool = True, remembered: int | None = None) -> DataFrame:
     """Tokenise documents, add ``end_id`` to each and cut them at multiples of ``window``.
 
     Returns doc_id, start, length, ids_crc32 (of the ids as little-endian 32-bit
     integers), doc_tokens and, if wanted, ids. A null or empty text is its end
-    id alone. Repeated rows are tokenised each.
+    id alone. Repeated rows are tokenised each. A worker keeps the ids of
+    ``remembered`` words (see :class:`pitchlake.llm.encoder.Encoder`).
     """
     text, end = description(tokenizer_file), np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        encode = encoder(text).encode
+        encode = encoder(text, remembered).encode
         for batch in batches:
             row, start, ids, total = [], [], [], []
             for i, t in enumerate(batch["text"]):
@@ -194,4 +197,4 @@ def packed_files(docs: DataFrame, tokenizer_file: str | None = None, window: int
 def corpus_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every row of ``documents`` goes."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return pack(stored(token_pieces(docs, with_ids=False), "pieces"))
+    return pack(stored(token_pieces(docs, with_ids=False, remembered=REMEMBERED_WORDS), "pieces"))

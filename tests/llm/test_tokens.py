@@ -42,6 +42,17 @@ def test_words_in_use_stay_remembered(ids, monkeypatch):
     assert encoded.count("often") == 1 and len(words.later) <= 10
 
 
+def test_more_words_are_remembered_where_asked(ids, monkeypatch):
+    monkeypatch.setattr("pitchlake.llm.encoder._REMEMBERED", 10)
+    words = Encoder(description(None), remembered=100)
+    encoded = []
+    monkeypatch.setattr(words.later, "_word", lambda word, encode=words.later._word: encoded.append(word) or encode(word))
+    # Made-up words, the whole list twice.
+    text = "start" + "".join(f" {a}{b}x" for a in "abcdefgh" for b in "klmnop") * 2
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == ids(text)
+    assert len(encoded) == 48
+
+
 def documents(spark):
     return spark.createDataFrame([(i * 3, t) for i, t in enumerate(TEXTS)], "doc_id long, text string") \
         .withColumn("length", F.lit("other")).repartition(3)
